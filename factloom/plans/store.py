@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,28 +112,39 @@ def load_store_relations(spark: SparkSession, base_dir: str, run_date: dt.date |
     return relations_of(stored_sentences.unionByName(fresh), read_table(spark, base_dir, "lexicon"), date)
 
 
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table folder exists; the path check of a read is eager."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def _read_store(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     path = os.path.join(store_dir, name)
     schema = STORE_TABLES[name][0]
-    if os.path.isdir(path) or "://" in store_dir:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            pass
+    if _table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
 def _append_new(spark: SparkSession, store_dir: str, name: str, rows: DataFrame) -> int:
-    """Append rows whose key the table does not hold yet; returns how many were added."""
+    """Append rows whose key the table does not hold yet; returns how many were added.
+
+    A table that does not exist yet is created, empty if need be, so every table
+    of the store can be read after the first load.
+    """
     schema, key = STORE_TABLES[name]
     cols = [c.split(" ")[0] for c in schema.split(", ")]
+    path = os.path.join(store_dir, name)
     fresh = rows.select(*cols).join(_read_store(spark, store_dir, name).select(*key).distinct(), key, "left_anti")
     fresh = fresh.dropDuplicates(key)
     # Materialise before writing into the folder the anti-join read from.
     staged = fresh.checkpoint(eager=True)
     n = staged.count()
-    if n:
-        staged.write.mode("append").parquet(os.path.join(store_dir, name))
+    if n or not _table_exists(spark, path):
+        staged.write.mode("append").parquet(path)
     return n
 
 
