@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.text import strip_space
@@ -30,8 +30,12 @@ def append_new_terms(imported: DataFrame, stored: DataFrame) -> DataFrame:
     return imported.join(stored.select("term").distinct(), "term", "left_anti")
 
 
-def research_requests(messages: DataFrame, bot: str = DEFAULT_BOT) -> DataFrame:
-    """Messages for the bot become research requests or refusals; other talk is ignored."""
+def research_requests(messages: DataFrame, bot: str = DEFAULT_BOT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages for the bot become research requests or refusals; other talk is ignored.
+
+    Only column expressions and a filter, so it runs unchanged on a stream;
+    ``keep`` names further message columns to carry along (such as ``sent_at``).
+    """
     prefix = bot + ": research "
     rest = F.substring(F.col("message"), len(prefix) + 1, 1 << 30)
     term = strip_space(rest)
@@ -40,10 +44,15 @@ def research_requests(messages: DataFrame, bot: str = DEFAULT_BOT) -> DataFrame:
     reply = F.when(is_request, F.concat(F.lit("Researching "), term, F.lit("."))) \
         .otherwise(F.concat(F.col("sender"), F.lit(": I don't understand.")))
     return (messages.where(F.col("message").startswith(bot))
-            .select("msg_id", "channel", "sender", kind.alias("kind"),
+            .select("msg_id", "channel", "sender", *keep, kind.alias("kind"),
                     F.when(is_request, term).alias("term"), reply.alias("reply")))
 
 
+def term_key(term: Column) -> Column:
+    """Matching key of a term text: outer space trimmed, inner runs of space collapsed, lower case."""
+    return F.lower(F.regexp_replace(strip_space(term), r"\s+", " "))
+
+
 def merge_term_feeds(terms: DataFrame, requests: DataFrame) -> DataFrame:
     """Bag union of the term file and chat requests; nothing is deduplicated."""
     file_feed = active_terms(terms).select(F.lit("file").alias("source"),
