@@ -12,10 +12,15 @@ from factloom.operators.terms import active_terms
 from factloom.sources.articles import ABSTRACT_COLUMNS, readable_records
 
 
-def first_records(parsed: DataFrame) -> DataFrame:
-    """The earliest fetched readable record of each pmid (ties: smaller record_id)."""
+def first_records(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The earliest fetched readable record of each pmid (ties: smaller record_id).
+
+    ``columns`` limits the carried columns, so fields nobody reads (such as the
+    XPath-extracted title and abstract) are pruned before they are computed.
+    """
     ok = readable_records(parsed)
-    rest = [c for c in ok.columns if c not in ("pmid", "fetched_at", "record_id")]
+    rest = columns if columns is not None else \
+        [c for c in ok.columns if c not in ("pmid", "fetched_at", "record_id")]
     best = F.min(F.struct("fetched_at", "record_id", *rest))
     return (ok.groupBy("pmid").agg(best.alias("r"))
             .select("pmid", "r.*"))

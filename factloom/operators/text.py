@@ -98,11 +98,11 @@ def _unit_window() -> Window:
     return Window.partitionBy(*SENTENCE_KEY).orderBy("unit")
 
 
-def _closed_map(field: int) -> Column:
-    pairs = []
-    for entry in CLOSED_CLASS:
-        pairs += [F.lit(entry[0]), F.lit(entry[field])]
-    return F.create_map(*pairs)
+def word_table(lexicon: DataFrame) -> DataFrame:
+    """The supplied word table plus the closed-class words it lacks: word, tag, lemma."""
+    closed = lexicon.sparkSession.createDataFrame(list(CLOSED_CLASS), "word string, tag string, lemma string")
+    words = lexicon.select("word", "tag", "lemma")
+    return words.unionByName(closed.join(words.select("word"), "word", "left_anti"))
 
 
 def prepare_sentences(sentence_trees: DataFrame) -> DataFrame:
@@ -125,14 +125,12 @@ def tokenize(sentences: DataFrame) -> DataFrame:
     return exploded.select(*SENTENCE_KEY, F.col("pos").cast("int").alias("pos"), token.alias("token"))
 
 
-def _base_tag(token: Column, low: Column, lex_tag: Column) -> Column:
-    closed = _closed_map(1)[low]
+def _base_tag(token: Column, lex_tag: Column) -> Column:
     return (F.when(token.isin("-LRB-", "-RRB-"), token)
             .when(lex_tag.isNotNull(), lex_tag)
             .when(token.rlike(r"^[.!?]$"), F.lit("."))
             .when(token == ",", F.lit(","))
             .when(token.rlike(r"^(?:[:;]|-{1,3})$"), F.lit(":"))
-            .when(closed.isNotNull(), closed)
             .when(token.rlike(r"^[0-9]+(?:[.,][0-9]+)*$"), F.lit("CD"))
             .when(token.rlike(r"^[^\p{L}\p{N}]+$"), F.lit("SYM"))
             .when(token.rlike(r"^[a-z]{3,}ly$"), F.lit("RB"))
@@ -145,21 +143,22 @@ def _base_tag(token: Column, low: Column, lex_tag: Column) -> Column:
 def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Part-of-speech tag and lemma per token.
 
-    The word table decides first (a size-checked broadcast join, so tokens are not
-    shuffled); closed-class words and suffix rules cover unknown words, and one
+    The word table, completed with closed-class words, decides first (a
+    size-checked broadcast join, so tokens are not shuffled); suffix rules cover
+    unknown words, and one
     window pass fixes tags that depend on the neighbours: 'that' as a
     complementizer or relative pronoun, bare verbs after modals, 'not' or 'to',
     present-tense verbs after a subject, and participles after auxiliaries or
     inside a noun phrase.
     """
-    lex = small_side(lexicon.select(F.col("word").alias("_word"), F.col("tag").alias("_lex_tag"),
-                                    F.col("lemma").alias("_lex_lemma")))
+    lex = small_side(word_table(lexicon).select(F.col("word").alias("_word"), F.col("tag").alias("_lex_tag"),
+                                                F.col("lemma").alias("_lex_lemma")))
     low = F.lower(F.col("token"))
     joined = tokens.join(lex, low == F.col("_word"), "left")
     w = _tok_window()
     base = joined.select(*SENTENCE_KEY, "pos", "token", low.alias("low"),
-                         _base_tag(F.col("token"), low, F.col("_lex_tag")).alias("base"),
-                         restore_brackets(F.coalesce(F.col("_lex_lemma"), _closed_map(2)[low], low))
+                         _base_tag(F.col("token"), F.col("_lex_tag")).alias("base"),
+                         restore_brackets(F.coalesce(F.col("_lex_lemma"), low))
                          .alias("lemma"))
     prev_tag, next_tag = F.lag("base").over(w), F.lead("base").over(w)
     prev_low = F.lag("low").over(w)

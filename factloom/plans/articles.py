@@ -17,8 +17,9 @@ def parsed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return SA.parse_records(read_table(spark, base_dir, "article_records"))
 
 
-def first_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.first_records(parsed_records(spark, base_dir))
+def first_records(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """First copy of every readable article, carrying only ``columns`` when given."""
+    return A.first_records(parsed_records(spark, base_dir), columns)
 
 
 def parse_article_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def malformed_article_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_record_per_article(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_records(spark, base_dir).select("pmid", "record_id", "fetched_at", "title")
+    return first_records(spark, base_dir, ["title"]).select("pmid", "record_id", "fetched_at", "title")
 
 
 def article_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,23 +53,24 @@ def changed_refetches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.store_drift(read_table(spark, base_dir, "stored_abstracts"), first_records(spark, base_dir))
+    return A.store_drift(read_table(spark, base_dir, "stored_abstracts"),
+                         first_records(spark, base_dir, ["title", "journal_title"]))
 
 
 def new_articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.new_articles(first_records(spark, base_dir), read_table(spark, base_dir, "stored_abstracts"))
+    return A.new_articles(first_records(spark, base_dir, ["title"]), read_table(spark, base_dir, "stored_abstracts"))
 
 
 def author_article_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.author_article_counts(first_records(spark, base_dir))
+    return A.author_article_counts(first_records(spark, base_dir, ["author_list"]))
 
 
 def journal_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.journal_year_counts(first_records(spark, base_dir))
+    return A.journal_year_counts(first_records(spark, base_dir, ["journal_title", "pub_date", "abstract"]))
 
 
 def split_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.split_sentences(first_records(spark, base_dir))
+    return A.split_sentences(first_records(spark, base_dir, ["abstract"]))
 
 
 def attach_parses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,15 +78,15 @@ def attach_parses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def match_terms_phrase(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.match_terms(read_table(spark, base_dir, "terms"), first_records(spark, base_dir), "phrase")
+    return A.match_terms(read_table(spark, base_dir, "terms"), first_records(spark, base_dir, ["title", "abstract"]), "phrase")
 
 
 def match_terms_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.match_terms(read_table(spark, base_dir, "terms"), first_records(spark, base_dir), "all_words")
+    return A.match_terms(read_table(spark, base_dir, "terms"), first_records(spark, base_dir, ["title", "abstract"]), "all_words")
 
 
 def resolve_hits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.resolve_hits(read_table(spark, base_dir, "search_hits"), first_records(spark, base_dir))
+    return H.resolve_hits(read_table(spark, base_dir, "search_hits"), first_records(spark, base_dir, ["title"]))
 
 
 def missing_articles(spark: SparkSession, base_dir: str) -> DataFrame:
