@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from factloom.functions.text import merge_phrases, phrase_key
 from factloom.operators.joins import small_side
-from factloom.operators.trees import SENTENCE_KEY, dedupe_sentences, restore_brackets
+from factloom.operators.trees import SENTENCE_KEY, by_sentence, dedupe_sentences, restore_brackets
 
 # Words, numbers (with inner '-', '/', '.', apostrophes) or any single other character.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:[-'/.][\p{L}\p{N}]+)*|[^\s\p{L}\p{N}]"
@@ -107,7 +107,8 @@ def word_table(lexicon: DataFrame) -> DataFrame:
 
 def prepare_sentences(sentence_trees: DataFrame) -> DataFrame:
     """One row per sentence key (the dedupe shuffle every later step reuses)."""
-    return dedupe_sentences(sentence_trees).select(*SENTENCE_KEY, "sentence")
+    return dedupe_sentences(by_sentence(sentence_trees.select(*SENTENCE_KEY, "sentence", "parse_tree"))) \
+        .select(*SENTENCE_KEY, "sentence")
 
 
 def tokenize(sentences: DataFrame) -> DataFrame:

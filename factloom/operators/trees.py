@@ -54,6 +54,18 @@ def tree_status(tree: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
+def by_sentence(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by the sentence key into ``spark.sql.shuffle.partitions`` parts.
+
+    Extraction after this shuffle is CPU-bound while the shuffled sentences are
+    small, so adaptive execution would coalesce them into a few large partitions
+    by bytes; an explicit partition count keeps the work spread over the cluster.
+    Later aggregations and windows on the sentence key reuse this partitioning.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *SENTENCE_KEY)
+
+
 def dedupe_sentences(sentence_trees: DataFrame) -> DataFrame:
     """One row per (abstract_id, sentence_num); a row with a tree wins, then the smallest text."""
     best = F.min(F.struct(F.col("parse_tree").isNull().alias("no_tree"),
