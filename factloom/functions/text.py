@@ -68,3 +68,32 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     digits = year.rlike(r"^[0-9]{1,4}$") & month.rlike(r"^[0-9]{1,2}$") & day.rlike(r"^[0-9]{1,2}$")
     text = F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     return F.when(digits, F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def merge_relations(a: Column, b: Column) -> Column:
+    """Merge two relation structs: predicates as phrases, arguments concatenated without
+    empty strings or repeats (first occurrence kept)."""
+    args = F.array_distinct(F.filter(F.concat(a["args"], b["args"]), lambda x: x != ""))
+    return F.struct(merge_phrases(a["predicate"], b["predicate"]).alias("predicate"), args.alias("args"))
+
+
+def show_relation(rel: Column) -> Column:
+    """'<relation:p(<literal:a>, <literal:b>)>' for a relation struct."""
+    literals = F.transform(rel["args"], lambda x: F.concat(F.lit("<literal:"), x, F.lit(">")))
+    return F.concat(F.lit("<relation:"), rel["predicate"], F.lit("("), F.array_join(literals, ", "),
+                    F.lit(")>"))
+
+
+def show_relations(rels: Column) -> Column:
+    """Several relations, one per line."""
+    return F.array_join(F.transform(rels, show_relation), "\n")
+
+
+def epoch_millis(day: Column) -> Column:
+    """A date as epoch milliseconds at UTC midnight (the session time zone is UTC)."""
+    return F.unix_millis(F.to_timestamp(day))
+
+
+def spell_start(ms: Column) -> Column:
+    """Epoch milliseconds as an XSD date-time, the start of a graph spell."""
+    return F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd'T'HH:mm:ss")
