@@ -99,10 +99,18 @@ def _unit_window() -> Window:
 
 
 def word_table(lexicon: DataFrame) -> DataFrame:
-    """The supplied word table plus the closed-class words it lacks: word, tag, lemma."""
+    """The supplied word table plus the closed-class words it lacks: word, tag, lemma, verbal.
+
+    ``verbal`` marks words whose lemma is also the lemma of a verb form in the
+    table ('signal' when 'signaled' is listed), so a noun form may act as a verb.
+    """
     closed = lexicon.sparkSession.createDataFrame(list(CLOSED_CLASS), "word string, tag string, lemma string")
     words = lexicon.select("word", "tag", "lemma")
-    return words.unionByName(closed.join(words.select("word"), "word", "left_anti"))
+    table = words.unionByName(closed.join(words.select("word"), "word", "left_anti"))
+    verb_lemmas = words.where(F.col("tag").isin(*VERB_TAGS)).select("lemma").distinct() \
+        .withColumn("verbal", F.lit(True))
+    return table.join(verb_lemmas, "lemma", "left").select(
+        "word", "tag", "lemma", F.coalesce(F.col("verbal"), F.lit(False)).alias("verbal"))
 
 
 def prepare_sentences(sentence_trees: DataFrame) -> DataFrame:
@@ -149,32 +157,37 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     unknown words, and one
     window pass fixes tags that depend on the neighbours: 'that' as a
     complementizer or relative pronoun, bare verbs after modals, 'not' or 'to',
-    present-tense verbs after a subject, and participles after auxiliaries or
+    present-tense verbs after a subject (including noun forms of verb lemmas
+    between a subject and an object), and participles after auxiliaries or
     inside a noun phrase.
     """
     lex = small_side(word_table(lexicon).select(F.col("word").alias("_word"), F.col("tag").alias("_lex_tag"),
-                                                F.col("lemma").alias("_lex_lemma")))
+                                                F.col("lemma").alias("_lex_lemma"), "verbal"))
     low = F.lower(F.col("token"))
     joined = tokens.join(lex, low == F.col("_word"), "left")
     w = _tok_window()
     base = joined.select(*SENTENCE_KEY, "pos", "token", low.alias("low"),
                          _base_tag(F.col("token"), F.col("_lex_tag")).alias("base"),
-                         restore_brackets(F.coalesce(F.col("_lex_lemma"), low))
-                         .alias("lemma"))
+                         restore_brackets(F.coalesce(F.col("_lex_lemma"), low)).alias("lemma"),
+                         F.coalesce(F.col("verbal"), F.lit(False)).alias("verbal"))
     prev_tag, next_tag = F.lag("base").over(w), F.lead("base").over(w)
     prev_low = F.lag("low").over(w)
     prev2_low = F.lag("low", 2).over(w)
-    verb_before = F.max(F.col("base").isin(*VERB_TAGS, "MD").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, -1))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    last_verb = F.last(F.when(F.col("base").isin(*VERB_TAGS, "MD"), F.col("pos")), ignorenulls=True).over(before)
+    opens_clause = F.col("low").isin(*SUBORDINATORS, "which", "who", ";")
+    last_opener = F.last(F.when(opens_clause, F.col("pos")), ignorenulls=True).over(before)
     after_aux = prev_low.isin(*AUX_FORMS) | (prev_tag.isin(*ADVERBS) & prev2_low.isin(*AUX_FORMS))
-    no_verb_yet = F.coalesce(verb_before, F.lit(0)) == 0
+    # No verb yet in the current clause: none so far, or none since the last clause opener.
+    no_verb_yet = last_verb.isNull() | F.coalesce(last_verb < last_opener, F.lit(False))
     base_tag = F.col("base")
     tag = (F.when((F.col("low") == "that") & prev_tag.isin(*VERB_TAGS), F.lit("IN"))
            .when((F.col("low") == "that") & next_tag.isin(*VERB_TAGS, "MD"), F.lit("WDT"))
            .when(base_tag.isin("NN", "NNS") & (prev_low.isin("not", "n't", "to") | (prev_tag == "MD")),
                  F.lit("VB"))
-           .when((base_tag == "NNS") & no_verb_yet & prev_tag.isin(*NOUN_TAGS, "CD")
-                 & next_tag.isin("DT", "PRP$", "JJ", "CD", "PRP", *NOUN_TAGS), F.lit("VBZ"))
+           .when(base_tag.isin("NN", "NNS") & F.col("verbal") & no_verb_yet & prev_tag.isin(*NOUN_TAGS, "CD")
+                 & next_tag.isin("DT", "PRP$", "JJ", "CD", "PRP", *NOUN_TAGS),
+                 F.when(base_tag == "NNS", F.lit("VBZ")).otherwise(F.lit("VBP")))
            .when((base_tag == "VB") & ~(prev_tag.isin("MD", "TO") | prev_low.isin("not", "n't", "to")),
                  F.lit("VBP"))
            .when((base_tag == "VBD") & after_aux, F.lit("VBN"))

@@ -135,7 +135,7 @@ def test_agrees_with_tree_route(spark, root):
     text = X.binary_triples(P.extract_from_text(spark, base)).select(*cols).distinct() \
         .join(parsed.distinct(), ["abstract_id", "sentence_num"], "left_semi")
     both = tree.intersect(text).count()
-    assert both >= 0.95 * tree.count() and both >= 0.95 * text.count()
+    assert both >= 0.99 * tree.count() and both >= 0.99 * text.count()
 
 
 def test_result_independent_of_partitioning(spark, root):
