@@ -106,11 +106,12 @@ def word_table(lexicon: DataFrame) -> DataFrame:
     """
     closed = lexicon.sparkSession.createDataFrame(list(CLOSED_CLASS), "word string, tag string, lemma string")
     words = lexicon.select("word", "tag", "lemma")
-    table = words.unionByName(closed.join(words.select("word"), "word", "left_anti"))
-    verb_lemmas = words.where(F.col("tag").isin(*VERB_TAGS)).select("lemma").distinct() \
-        .withColumn("verbal", F.lit(True))
-    return table.join(verb_lemmas, "lemma", "left").select(
-        "word", "tag", "lemma", F.coalesce(F.col("verbal"), F.lit(False)).alias("verbal"))
+    table = words.unionByName(closed.join(small_side(words.select("word")), "word", "left_anti"))
+    verbs = small_side(words.where(F.col("tag").isin(*VERB_TAGS)).select("lemma"))
+    # Semi and anti joins against the broadcast verb lemmas need no distinct (and no shuffle).
+    return (table.join(verbs, "lemma", "left_semi").withColumn("verbal", F.lit(True))
+            .unionByName(table.join(verbs, "lemma", "left_anti").withColumn("verbal", F.lit(False)))
+            .select("word", "tag", "lemma", "verbal"))
 
 
 def prepare_sentences(sentence_trees: DataFrame) -> DataFrame:
