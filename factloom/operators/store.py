@@ -110,6 +110,24 @@ def export_layout_links(links: DataFrame, start: int = 0) -> DataFrame:
     return assign_ids(ordered, ["_tn", "_t", "_an", "_a"], start).select("id", "term_id", "abstract_id")
 
 
+def evidence_from_store(triples: DataFrame, links: DataFrame, terms: DataFrame,
+                        abstracts: DataFrame) -> DataFrame:
+    """Triples joined to the terms that link their article, with the article's date.
+
+    Links are deduplicated first; the term texts (a fixed, size-checked list) are a
+    broadcast lookup, and the article dates join on the article id.
+    """
+    pairs = (links.where(F.col("term_id").isNotNull() & F.col("abstract_id").isNotNull())
+             .select("term_id", "abstract_id").distinct())
+    named = pairs.join(small_side(terms.select("term_id", "term").dropDuplicates(["term_id"])), "term_id")
+    dates = abstracts.select(F.col("id").alias("abstract_id"),
+                             F.unix_millis(F.to_timestamp("pub_date")).alias("_ms"))
+    ev = triples.join(named, "abstract_id").join(dates, "abstract_id", "left")
+    return ev.select(F.col("abstract_id").cast("string").alias("pmid"), "sentence_num", "relation_num",
+                     "term_id", "predicate", "subject", F.col("object").alias("obj"), "term",
+                     F.coalesce(F.col("_ms"), F.lit(0)).cast("bigint").alias("timestamp"))
+
+
 def over_width(df: DataFrame, table: str, key: list[str],
                widths: Mapping[str, Mapping[str, int]] = COLUMN_WIDTHS) -> DataFrame:
     """Rows with values longer than the target column width: (key..., column, length, width)."""

@@ -46,6 +46,11 @@ def extract_from_trees(spark: SparkSession, base_dir: str) -> DataFrame:
                                       read_table(spark, base_dir, "lexicon"))
 
 
+def rejected_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored sentences the tree rules could not use (no tree, unreadable tree, no match)."""
+    return extract.rejected_sentences(extract_from_trees(spark, base_dir))
+
+
 def extraction_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentences and relations per extraction status."""
     return extract.extraction_report(extract_from_trees(spark, base_dir))

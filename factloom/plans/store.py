@@ -70,6 +70,20 @@ def export_store_layout(spark: SparkSession, base_dir: str, start: int = 0) -> D
     return ST.export_layout_links(read_table(spark, base_dir, "stored_links"), start)
 
 
+def store_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evidence rows of the store: each two-argument relation of a stored article's sentences,
+    once per term linked to the article, with the article's date in epoch milliseconds
+    (0 when unknown). Repeated links count once; links with a missing id are skipped.
+    """
+    triples = X.binary_triples(X.extract_from_trees(
+        read_table(spark, base_dir, "sentence_trees").select("abstract_id", "sentence_num", "sentence",
+                                                             "parse_tree"),
+        read_table(spark, base_dir, "lexicon")))
+    return ST.evidence_from_store(triples, read_table(spark, base_dir, "stored_links"),
+                                  read_table(spark, base_dir, "terms"),
+                                  read_table(spark, base_dir, "stored_abstracts"))
+
+
 def _new_abstracts(firsts: DataFrame, stored: DataFrame, run_date) -> DataFrame:
     new = firsts.join(stored.select(F.col("id").alias("pmid")), "pmid", "left_anti")
     return new.select(F.col("pmid").alias("id"), F.lit("pubmed").alias("db"), "pub_date", "journal_title",

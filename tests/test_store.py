@@ -92,3 +92,29 @@ def test_half_load_is_repaired(spark, root, tmp_path):
     assert out["abstracts"] == 0 and out["sentences"] > 0 and out["relations"] > 0
     done = {r.load_id for r in spark.read.parquet(os.path.join(store, "completed")).collect()}
     assert "crashed" in done
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_store_evidence_matches_brute_force(spark, root, folder):
+    from factloom.plans import extraction
+    base = os.path.join(root, folder)
+    got = rows_of(P.store_evidence(spark, base).select("pmid", "sentence_num", "relation_num", "term_id",
+                                                       "predicate", "subject", "obj", "term", "timestamp"))
+    # The same result computed row by row on the driver from small collected tables.
+    triples = extraction.binary_triples(spark, base).collect()
+    links = {(r.term_id, r.abstract_id) for r in read_table(spark, base, "stored_links").collect()
+             if r.term_id is not None and r.abstract_id is not None}
+    names = {}
+    for r in read_table(spark, base, "terms").orderBy("term_id").collect():
+        names.setdefault(r.term_id, r.term)
+    dates = {r.id: r.pub_date for r in read_table(spark, base, "stored_abstracts").collect()}
+    want = []
+    for t in triples:
+        for term_id, abstract_id in links:
+            if abstract_id == t.abstract_id and term_id in names:
+                d = dates.get(abstract_id)
+                ms = 0 if d is None else int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+                                             .timestamp() * 1000)
+                want.append((str(abstract_id), t.sentence_num, t.relation_num, term_id, t.predicate, t.subject,
+                             t.object, names[term_id], ms))
+    assert got == sorted(want, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
