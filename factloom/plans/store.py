@@ -119,8 +119,11 @@ def load_store_relations(spark: SparkSession, base_dir: str, run_date: dt.date |
     stored_sentences = read_table(spark, base_dir, "sentence_trees").select(
         "abstract_id", "sentence_num", "sentence", "parse_tree")
     stored = read_table(spark, base_dir, "stored_abstracts")
-    firsts = A.first_records(SA.parse_records(read_table(spark, base_dir, "article_records")))
-    fresh = _sentences_of(_new_abstracts(firsts, stored, date), stored_sentences)
+    # Only the abstract text of new articles is needed, so the other record fields are never parsed.
+    firsts = A.first_records(SA.parse_records(read_table(spark, base_dir, "article_records")), ["abstract"])
+    new = firsts.join(stored.select(F.col("id").alias("pmid")), "pmid", "left_anti") \
+        .select(F.col("pmid").alias("id"), "abstract")
+    fresh = _sentences_of(new, stored_sentences)
     fresh = fresh.join(stored_sentences.select("abstract_id", "sentence_num").distinct(),
                        ["abstract_id", "sentence_num"], "left_anti")
     return relations_of(stored_sentences.unionByName(fresh), read_table(spark, base_dir, "lexicon"), date)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.functions.text import date_from_parts
+from factloom.sources.tables import spread
 
 RECORD_SCHEMA = (
     "MedlineCitation struct<"
@@ -74,7 +75,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Columns beyond ``status`` are NULL for unreadable records.
     """
-    parsed = records.select(
+    parsed = spread(records).select(
         "record_id", "source_file", "fetched_at", "xml",
         F.from_xml("xml", RECORD_SCHEMA, XML_OPTIONS).alias("p"))
     cit = F.col("p.MedlineCitation")

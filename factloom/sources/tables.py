@@ -19,3 +19,16 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan ``<base_dir>/<name>.parquet``; filters and projections push into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan yields fewer partitions.
+
+    For CPU-heavy row work (XML parsing) on an input of few large files. A big input
+    already splits into many partitions and is left as it is, so no shuffle is added
+    at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
