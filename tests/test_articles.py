@@ -237,3 +237,79 @@ def test_split_rules(spark):
     assert split_by_hand(text) == want
     got = spark.createDataFrame([(text,)], "t string").select(split_text(P.F.col("t")).alias("s")).first().s
     assert list(got) == want
+
+
+def _tokens(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_term_matching(spark, root, by_hand, folder):
+    base = os.path.join(root, folder)
+    firsts = _firsts(by_hand[folder])
+    terms = [(t.term_id, _tokens(t.term)) for t in read_table(spark, base, "terms").collect() if t.search]
+    phrase, words = set(), set()
+    for pmid, (_, d) in firsts.items():
+        toks = _tokens(d["title"] + " " + d["abstract"])
+        present = set(toks)
+        for term_id, tt in terms:
+            if not tt:
+                continue
+            if set(tt) <= present:
+                words.add((term_id, pmid))
+                if any(toks[i:i + len(tt)] == tt for i in range(len(toks) - len(tt) + 1)):
+                    phrase.add((term_id, pmid))
+    assert rows_of(P.match_terms_phrase(spark, base)) == sorted(phrase)
+    assert rows_of(P.match_terms_words(spark, base)) == sorted(words)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hits_against_records(spark, root, by_hand, folder):
+    base = os.path.join(root, folder)
+    firsts = _firsts(by_hand[folder])
+    hits = read_table(spark, base, "search_hits").collect()
+    resolved = {(h.term, h.pmid) for h in hits if h.pmid in firsts}
+    want = sorted((t, p, firsts[p][0].record_id, firsts[p][1]["title"]) for t, p in resolved)
+    assert rows_of(P.resolve_hits(spark, base)) == want
+    readable = {d["pmid"] for _, d in by_hand[folder] if d["status"] == "ok"}
+    missing = {}
+    for h in hits:
+        if h.pmid not in readable:
+            n, first = missing.get(h.pmid, (0, h.retrieved_at))
+            missing[h.pmid] = (n + 1, min(first, h.retrieved_at))
+    got = [(g[0], g[1], g[2].replace(tzinfo=None)) for g in rows_of(P.missing_articles(spark, base))]
+    assert got == sorted((p, n, f.replace(tzinfo=None)) for p, (n, f) in missing.items())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_parses_and_coverage(spark, root, by_hand, folder):
+    base = os.path.join(root, folder)
+    firsts = _firsts(by_hand[folder])
+    trees = read_table(spark, base, "sentence_trees").collect()
+    by_text = {}
+    for t in sorted((t for t in trees if t.parse_tree is not None), key=lambda t: (t.abstract_id, t.sentence_num)):
+        by_text.setdefault(t.sentence, t.parse_tree)
+    want = []
+    for pmid, (_, d) in firsts.items():
+        if d["abstract"] != "":
+            want += [(pmid, i, s, by_text.get(s)) for i, s in enumerate(split_by_hand(d["abstract"]))]
+    got = rows_of(P.attach_parses(spark, base))
+    assert got == sorted(want, key=lambda r: tuple((x is None, x if x is not None else 0) for x in r))
+
+    readable = {d["pmid"] for _, d in by_hand[folder] if d["status"] == "ok"}
+    with_tree = {t.abstract_id for t in trees if t.parse_tree is not None}
+    sentence_keys = {}
+    for t in trees:
+        sentence_keys.setdefault(t.abstract_id, set()).add(t.sentence_num)
+    found = {}
+    for h in read_table(spark, base, "search_hits").collect():
+        found.setdefault(h.term, set()).add(h.pmid)
+    cover = []
+    for t in read_table(spark, base, "terms").collect():
+        if not t.search:
+            continue
+        f = found.get(t.term, set())
+        down = f & readable
+        parsed = down & with_tree
+        cover.append((t.term_id, len(f), len(down), len(parsed), sum(len(sentence_keys[p]) for p in parsed)))
+    assert rows_of(P.term_sentence_coverage(spark, base)) == sorted(cover)
