@@ -15,6 +15,7 @@ from factloom.operators import extract as X
 from factloom.operators import store as ST
 from factloom.operators import trees as TR
 from factloom.sources import articles as SA
+from factloom.session import checkpoint_dir, scratch_dir
 from factloom.sources.tables import read_table
 
 ABSTRACTS_SCHEMA = ("id bigint, db string, pub_date date, journal_title string, journal_vol string, "
@@ -92,7 +93,28 @@ def _new_abstracts(firsts: DataFrame, stored: DataFrame, run_date) -> DataFrame:
 
 
 def load_article_store(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """The abstracts table after loading the downloaded records into the stored one."""
+    """Run the incremental store load and return the store's abstracts table.
+
+    A fresh store under the shared checkpoint folder is seeded with the abstracts an
+    earlier run stored; ``run_store_load`` then quarantines unreadable records, adds
+    new articles (a stored row always wins), links every matching term to new and
+    old articles, splits and extracts the new articles only, and writes the
+    completion marker. Equal to ``merged_abstracts`` by construction.
+    """
+    date = run_date if run_date is not None else dt.date.today()
+    store_dir = scratch_dir(spark, "store")
+    cols = [c.split(" ")[0] for c in ABSTRACTS_SCHEMA.split(", ")]
+    read_table(spark, base_dir, "stored_abstracts").select(*cols).write.parquet(os.path.join(store_dir, "abstracts"))
+    run_store_load(spark, read_table(spark, base_dir, "article_records"), read_table(spark, base_dir, "terms"),
+                   read_table(spark, base_dir, "lexicon"),
+                   read_table(spark, base_dir, "sentence_trees").select("abstract_id", "sentence_num", "sentence",
+                                                                        "parse_tree"),
+                   store_dir, date)
+    return _read_store(spark, store_dir, "abstracts")
+
+
+def merged_abstracts(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The abstracts table after a load, stated as one DataFrame: stored rows plus new first copies."""
     stored = read_table(spark, base_dir, "stored_abstracts")
     firsts = A.first_records(SA.parse_records(read_table(spark, base_dir, "article_records")))
     date = run_date if run_date is not None else dt.date.today()
@@ -175,10 +197,12 @@ def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, le
     the completion marker. Every append skips keys already present, so a rerun
     adds nothing and a rerun after a failure finishes the half-done load.
     """
-    from factloom.session import checkpoint_dir
     checkpoint_dir(spark)
     load_id = f"{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
-    parsed = SA.parse_records(records)
+    # Parse every record once: the quarantine and the new abstracts both read this copy.
+    needed = ["record_id", "source_file", "fetched_at", "status", "pmid", "journal_title", "journal_vol",
+              "journal_issue", "title", "abstract", "authors", "pub_date"]
+    parsed = SA.parse_records(records).select(*needed).checkpoint(eager=True)
     added = {"quarantine": _append_new(spark, store_dir, "quarantine", SA.malformed_records(parsed))}
     firsts = A.first_records(parsed)
     stored = _read_store(spark, store_dir, "abstracts")

@@ -118,3 +118,12 @@ def test_store_evidence_matches_brute_force(spark, root, folder):
                 want.append((str(abstract_id), t.sentence_num, t.relation_num, term_id, t.predicate, t.subject,
                              t.object, names[term_id], ms))
     assert got == sorted(want, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_load_job_equals_merged_abstracts(spark, root, folder):
+    base = os.path.join(root, folder)
+    day = dt.date(2015, 6, 1)
+    loaded = P.load_article_store(spark, base, day)
+    assert rows_of(loaded) == rows_of(P.merged_abstracts(spark, base, day))
+    assert loaded.count() == loaded.select("id").distinct().count()
