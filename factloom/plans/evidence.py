@@ -76,6 +76,16 @@ def entity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.connected_components(spark, G.graph_nodes(ev), G.graph_edges(ev))
 
 
+def evidence_gexf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The evidence graph as GEXF document lines with their order: section, key, line.
+
+    Sorted by (section, key) the lines form one well-formed document (``write_gexf``
+    writes them that way, in parallel parts).
+    """
+    ev = _evidence(spark, base_dir)
+    return G.gexf_lines(G.graph_nodes(ev), G.graph_edges(ev))
+
+
 def write_evidence_graph(spark: SparkSession, base_dir: str, path: str) -> None:
     """Graph job: read saved evidence and write the GEXF document to ``path``."""
     ev = _evidence(spark, base_dir)

@@ -155,3 +155,12 @@ def test_gexf_is_well_formed(spark, root, tmp_path):
     assert len(edges) == P.evidence_graph_edges(spark, base).count()
     assert len(nodes) == P.evidence_graph_nodes(spark, base).count()
     assert {a.get("for") for a in edges[0].findall(".//g:attvalue", ns)} == {"0", "1"}
+
+
+def test_gexf_lines_form_the_document(spark, root):
+    base = os.path.join(root, "odd")
+    lines = [r.line for r in P.evidence_gexf(spark, base).orderBy("section", "key").collect()]
+    doc = ET.fromstring("\n".join(lines))
+    ns = {"g": "http://www.gexf.net/1.2draft"}
+    assert len(doc.findall(".//g:node", ns)) == P.evidence_graph_nodes(spark, base).count()
+    assert len(doc.findall(".//g:edge", ns)) == P.evidence_graph_edges(spark, base).count()
