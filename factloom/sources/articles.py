@@ -47,13 +47,54 @@ def read_article_files(spark: SparkSession, path: str) -> DataFrame:
                     F.current_timestamp().alias("fetched_at"), record.alias("xml")))
 
 
-def _sections(xml: Column, path: str) -> Column:
-    """Text of the elements under ``path``; sections ending at </AbstractText> join with one space."""
-    marked = F.regexp_replace(xml, r"<AbstractText(\s[^>]*)?/>", "<AbstractText$1></AbstractText>")
-    marked = F.regexp_replace(marked, "</AbstractText>", SECTION_MARK + "</AbstractText>")
-    text = F.array_join(F.xpath(marked, F.lit(path)), "")
-    text = F.regexp_replace(text, SECTION_MARK + "$", "")
-    return F.replace(text, F.lit(SECTION_MARK), F.lit(" "))
+# Private-use marks placed around the title, the abstract block and each abstract
+# section, so one XPath pass over both elements can be cut back into the fields.
+TITLE_START, TITLE_END = "\ue001", "\ue002"
+BLOCK_START, BLOCK_END = "\ue003", "\ue004"
+SECTION_START = "\ue005"
+
+
+def _mark(xml: Column, tag: str, start: str, end: str) -> Column:
+    """Put ``start`` after the opening tag and ``end`` before the closing tag of every ``tag``."""
+    attrs = r"(?:\s[^>]*)?"
+    xml = F.regexp_replace(xml, rf"<{tag}({attrs})/>", rf"<{tag}$1></{tag}>")
+    xml = F.regexp_replace(xml, rf"(<{tag}{attrs}>)", "$1" + start)
+    return F.replace(xml, F.lit(f"</{tag}>"), F.lit(end + f"</{tag}>"))
+
+
+def marked_text(xml: Column) -> Column:
+    """All text of the article's title and abstract in document order, with field marks.
+
+    One XPath evaluation (one DOM parse) serves the title, the abstract and the
+    whole abstract block; inline markup keeps its text and entities are unescaped.
+    """
+    marked = _mark(xml, "ArticleTitle", TITLE_START, TITLE_END)
+    marked = _mark(marked, "AbstractText", SECTION_START, SECTION_MARK)
+    marked = _mark(marked, "Abstract", BLOCK_START, BLOCK_END)
+    nodes = F.xpath(marked, F.lit(f"{ARTICLE}/ArticleTitle//text() | {ARTICLE}/Abstract//text()"))
+    return F.array_join(nodes, "")
+
+
+def _between(text: Column, start: str, end: str) -> Column:
+    return F.regexp_extract(text, f"{start}([^{end}]*){end}", 1)
+
+
+def title_of(text: Column) -> Column:
+    """The first title's text ('' when there is none)."""
+    return _between(text, TITLE_START, TITLE_END)
+
+
+def abstract_of(text: Column) -> Column:
+    """Texts of the abstract sections joined by one space."""
+    block = _between(text, BLOCK_START, BLOCK_END)
+    return F.array_join(F.regexp_extract_all(block, F.lit(f"{SECTION_START}([^{SECTION_MARK}]*){SECTION_MARK}"), 1),
+                        " ")
+
+
+def passage_of(text: Column) -> Column:
+    """All text of the abstract block, sections separated by one space."""
+    block = F.replace(_between(text, BLOCK_START, BLOCK_END), F.lit(SECTION_START), F.lit(""))
+    return F.replace(F.regexp_replace(block, SECTION_MARK + "$", ""), F.lit(SECTION_MARK), F.lit(" "))
 
 
 def author_names(authors: Column) -> Column:
@@ -86,11 +127,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     first_date = F.try_element_at(cit["DateCreated"], F.lit(1))
     ok = F.col("status") == "ok"
     staged = parsed.select(
-        "record_id", "source_file", "fetched_at", "xml", "p", status.alias("status"),
-        pmid_text.alias("pmid_text"))
+        "record_id", "source_file", "fetched_at", "p", status.alias("status"),
+        pmid_text.alias("pmid_text"),
+        # XPath throws on broken XML, so it only ever sees well-formed records.
+        F.when(well_formed & has_id, marked_text(F.col("xml"))).alias("text"))
 
     def guard(c: Column) -> Column:
-        # xpath throws on broken XML, so it only ever sees well-formed records.
         return F.when(ok, c)
 
     return staged.select(
@@ -99,14 +141,14 @@ def parse_records(records: DataFrame) -> DataFrame:
         guard(F.coalesce(F.col("p.MedlineCitation.Article.Journal.Title"), F.lit(""))).alias("journal_title"),
         guard(F.coalesce(F.col("p.MedlineCitation.Article.Journal.JournalIssue.Volume"), F.lit(""))).alias("journal_vol"),
         guard(F.coalesce(F.col("p.MedlineCitation.Article.Journal.JournalIssue.Issue"), F.lit(""))).alias("journal_issue"),
-        guard(F.xpath_string("xml", F.lit(ARTICLE + "/ArticleTitle"))).alias("title"),
-        guard(_sections(F.col("xml"), ARTICLE + "/Abstract/AbstractText//text()")).alias("abstract"),
+        guard(title_of(F.col("text"))).alias("title"),
+        guard(abstract_of(F.col("text"))).alias("abstract"),
         guard(F.array_join(author_names(F.coalesce(
             F.col("p.MedlineCitation.Article.AuthorList.Author"),
             F.array().cast("array<struct<LastName:string,ForeName:string>>"))), ";")).alias("authors"),
         guard(date_from_parts(first_date["Year"], first_date["Month"], first_date["Day"])).alias("pub_date"),
         guard(valid_timestamp(F.col("p.MedlineCitation.DateCreated"))).alias("timestamp"),
-        guard(_sections(F.col("xml"), ARTICLE + "/Abstract//text()")).alias("passage"),
+        guard(passage_of(F.col("text"))).alias("passage"),
         guard(F.col("p.MedlineCitation.Article.AuthorList.Author")).alias("author_list"),
     )
 
