@@ -278,8 +278,10 @@ def structure(unit_rows: DataFrame) -> DataFrame:
       gerund ("acts by blocking Y" keeps only "block").
     * ``clause``: a clause opener at the start of the sentence or after a
       separator opens an inserted clause that closes at the first comma after its
-      verb; other openers start the next clause. ``relative`` marks clauses opened
-      by a relative pronoun, whose subject is the noun list before the opener.
+      verb; other openers start the next clause, as does a conjunction or comma
+      between a clause with a verb and a noun chunk followed by a verb group.
+      ``relative`` marks clauses opened by a relative pronoun, whose subject is the
+      noun list before the opener.
     """
     w = _unit_window()
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -287,23 +289,34 @@ def structure(unit_rows: DataFrame) -> DataFrame:
     kind = F.col("kind")
     prev_kind, prev2_kind = F.lag("kind").over(w), F.lag("kind", 2).over(w)
     last_core = F.last(F.when(~kind.isin(SEP, OPEN, CLOSE), kind), ignorenulls=True).over(before)
-    slot_start = (kind == NOUN) & ~F.coalesce(prev_kind.isin(SEP, OPEN, CLOSE) & (last_core == NOUN),
-                                              F.lit(False))
-    modifier = slot_start & F.coalesce((prev_kind == PREP) & prev2_kind.isin(NOUN, CLOSE), F.lit(False))
     dropped = ((kind == VERB) & (F.lead("kind").over(w) == PREP) & (F.lead("kind", 2).over(w) == VERB)
                & (F.lead("head_tag", 2).over(w) == "VBG"))
     opener = kind == CLAUSE
     inserted = opener & (prev_kind.isNull() | (prev_kind == SEP))
     relative = opener & F.col("first_tag").isin("WDT", "WP", "WP$")
-    s1 = unit_rows.select(
-        "*", slot_start.alias("slot_start"), modifier.alias("modifier"),
-        F.coalesce(dropped, F.lit(False)).alias("dropped"), inserted.alias("inserted"),
-        relative.alias("relative"))
+    # A conjunction or comma followed by a noun chunk and a verb group starts a coordinated
+    # clause, once the current clause has its verb ("X binds Y and Z inhibits W").
+    last_verb = F.last(F.when(kind == VERB, F.col("unit")), ignorenulls=True).over(before)
+    last_opener = F.last(F.when(opener, F.col("unit")), ignorenulls=True).over(before)
+    coordinated = ((kind == SEP) & F.col("first_tag").isin("CC", ",") & (F.lead("kind").over(w) == NOUN)
+                   & (F.lead("kind", 2).over(w) == VERB) & last_verb.isNotNull()
+                   & (last_verb > F.coalesce(last_opener, F.lit(-1))))
+    s0 = unit_rows.select(
+        "*", F.coalesce(dropped, F.lit(False)).alias("dropped"), inserted.alias("inserted"),
+        relative.alias("relative"), F.coalesce(coordinated, F.lit(False)).alias("coordinated"),
+        last_core.alias("_last_core"))
+    # A noun chunk continues the list before it only across separators, and not across the
+    # conjunction that starts a coordinated clause.
+    continues = (prev_kind.isin(SEP, OPEN, CLOSE) & (F.col("_last_core") == NOUN)
+                 & ~F.coalesce(F.lag("coordinated").over(w), F.lit(False)))
+    slot_start = (kind == NOUN) & ~F.coalesce(continues, F.lit(False))
+    modifier = slot_start & F.coalesce((prev_kind == PREP) & prev2_kind.isin(NOUN, CLOSE), F.lit(False))
+    s1 = s0.select("*", slot_start.alias("slot_start"), modifier.alias("modifier"))
     s2 = s1.select(
         "*",
         F.sum(F.col("slot_start").cast("int")).over(upto).alias("slot"),
         F.sum((F.col("slot_start") & ~F.col("modifier")).cast("int")).over(upto).alias("chain"),
-        F.sum((opener & ~F.col("inserted")).cast("int")).over(upto).alias("_main"),
+        F.sum(((opener & ~F.col("inserted")) | F.col("coordinated")).cast("int")).over(upto).alias("_main"),
         F.last(F.when(F.col("inserted"), F.col("unit")), ignorenulls=True).over(upto).alias("_open"),
         F.last(F.when(kind == VERB, F.col("unit")), ignorenulls=True).over(before).alias("_verb"))
     closer = (kind == SEP) & (F.col("text") == ",") & F.col("_open").isNotNull() & \

@@ -115,6 +115,20 @@ def test_stages(golden_frames, spark):
     assert [r[2] for r in attached][:4] == ["type", "kind", "man class", "dog class"]
 
 
+def test_coordinated_clauses(spark):
+    # Made-up sentences: two clauses joined by a conjunction, and a subject list before one verb.
+    sents = spark.createDataFrame([(1, 0, "Leptin binds insulin and ghrelin inhibits growth.", None),
+                                   (2, 0, "Leptin, insulin and ghrelin inhibit growth.", None)],
+                                  "abstract_id bigint, sentence_num int, sentence string, parse_tree string")
+    lex = spark.createDataFrame([("binds", "VBZ", "bind"), ("inhibits", "VBZ", "inhibit"),
+                                 ("inhibit", "VB", "inhibit"), ("growth", "NN", "growth"),
+                                 ("leptin", "NN", "leptin"), ("insulin", "NN", "insulin"),
+                                 ("ghrelin", "NN", "ghrelin")], "word string, tag string, lemma string")
+    got = _render(T.extract_from_text(sents, lex))
+    assert got == {1: "bind(leptin, insulin); inhibit(ghrelin, growth)",
+                   2: "inhibit(leptin, growth); inhibit(insulin, growth); inhibit(ghrelin, growth)"}
+
+
 def test_pronoun_subject_and_no_verb(spark):
     # Made-up sentences: a pronoun subject leaves one argument; a heading has no verb.
     sents = spark.createDataFrame([(1, 0, "It inhibits growth.", None), (2, 0, "Background.", None),
