@@ -155,12 +155,11 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     The word table, completed with closed-class words, decides first (a
     size-checked broadcast join, so tokens are not shuffled); suffix rules cover
-    unknown words, and one
-    window pass fixes tags that depend on the neighbours: 'that' as a
-    complementizer or relative pronoun, bare verbs after modals, 'not' or 'to',
-    present-tense verbs after a subject (including noun forms of verb lemmas
-    between a subject and an object), and participles after auxiliaries or
-    inside a noun phrase.
+    unknown words; one window pass fixes tags that depend on the neighbours:
+    'that' as a complementizer or relative pronoun, bare verbs after modals,
+    'not' or 'to', present-tense verbs after a subject (including noun forms of
+    verb lemmas between a subject and an object), and participles after
+    auxiliaries or inside a noun phrase.
     """
     lex = small_side(word_table(lexicon).select(F.col("word").alias("_word"), F.col("tag").alias("_lex_tag"),
                                                 F.col("lemma").alias("_lex_lemma"), "verbal"))
