@@ -135,7 +135,8 @@ def over_width(df: DataFrame, table: str, key: list[str],
     checks = [F.struct(F.lit(c).alias("column"), F.length(c).alias("length"), F.lit(w).alias("width"))
               for c, w in limits.items() if c in df.columns]
     if not checks:
-        return df.sparkSession.createDataFrame([], "column string, length int, width int")
+        return df.select(*key, F.lit(None).cast("string").alias("column"), F.lit(None).cast("int").alias("length"),
+                         F.lit(None).cast("int").alias("width")).where(F.lit(False))
     found = df.select(*key, F.explode(F.array(*checks)).alias("c")).where(F.col("c.length") > F.col("c.width"))
     return found.select(*key, "c.column", "c.length", "c.width")
 

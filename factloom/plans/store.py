@@ -85,6 +85,50 @@ def store_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
                                   read_table(spark, base_dir, "stored_abstracts"))
 
 
+def relational_layout(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> dict[str, DataFrame]:
+    """The five store tables in the relational layout, ready for ``export_jdbc``.
+
+    Surrogate ids are dense and numbered per partition with a small offsets table
+    (no single-task window): terms by text, links by pair, sentences by
+    (abstract_id, sentence_num); ``relations.sentence_id`` is resolved by a join on
+    the sentence key.
+    """
+    date = run_date if run_date is not None else dt.date.today()
+    terms = read_table(spark, base_dir, "terms")
+    term_rows = terms.groupBy("term").agg(F.max("search").alias("search"), F.min("date_added").alias("date_added"))
+    sentence_rows = TR.dedupe_sentences(read_table(spark, base_dir, "sentence_trees")
+                                        .select("abstract_id", "sentence_num", "sentence", "parse_tree"))
+    sentences = ST.assign_ids(sentence_rows, ["abstract_id", "sentence_num"]).select(
+        "id", "abstract_id", "sentence_num", "sentence", "parse_tree")
+    relations = relations_of(sentence_rows.select("abstract_id", "sentence_num", "sentence", "parse_tree"),
+                             read_table(spark, base_dir, "lexicon"), date)
+    relations = relations.join(sentences.select(F.col("id").alias("sentence_id"), "abstract_id", "sentence_num"),
+                               ["abstract_id", "sentence_num"])
+    relations = ST.assign_ids(relations, ["abstract_id", "sentence_num", "relation_num"]).select(
+        "id", "abstract_id", "sentence_id", "subject", "predicate", "object", "extract_date")
+    return {
+        "terms": ST.assign_ids(term_rows, ["term"]).select("id", "term", "search", "date_added"),
+        "abstracts": read_table(spark, base_dir, "stored_abstracts"),
+        "terms_abstracts": ST.export_layout_links(read_table(spark, base_dir, "stored_links")),
+        "sentences": sentences,
+        "relations": relations,
+    }
+
+
+def store_width_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values of the relational layout longer than their target column widths.
+
+    A relational store would truncate or refuse them, so they are listed before an
+    export: table, row id, column, length and width.
+    """
+    parts = [ST.over_width(df, name, ["id"]).select(F.lit(name).alias("table"), "id", "column", "length", "width")
+             for name, df in relational_layout(spark, base_dir).items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _new_abstracts(firsts: DataFrame, stored: DataFrame, run_date) -> DataFrame:
     new = firsts.join(stored.select(F.col("id").alias("pmid")), "pmid", "left_anti")
     return new.select(F.col("pmid").alias("id"), F.lit("pubmed").alias("db"), "pub_date", "journal_title",

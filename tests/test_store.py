@@ -127,3 +127,19 @@ def test_load_job_equals_merged_abstracts(spark, root, folder):
     loaded = P.load_article_store(spark, base, day)
     assert rows_of(loaded) == rows_of(P.merged_abstracts(spark, base, day))
     assert loaded.count() == loaded.select("id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_relational_layout(spark, root, folder):
+    base = os.path.join(root, folder)
+    layout = P.relational_layout(spark, base, dt.date(2015, 6, 1))
+    for name in ("terms", "terms_abstracts", "sentences", "relations"):
+        ids = [r.id for r in layout[name].select("id").collect()]
+        assert len(ids) == len(set(ids)) and (not ids or (min(ids) == 1 and max(ids) == len(ids))), name
+    sentences = {(r.abstract_id, r.sentence_num): r.id for r in layout["sentences"].collect()}
+    for r in layout["relations"].collect():
+        assert r.sentence_id in sentences.values()
+    assert layout["terms"].count() == read_table(spark, base, "terms").select("term").distinct().count()
+    report = P.store_width_report(spark, base).collect()
+    sentences_too_long = layout["sentences"].where(P.F.length("sentence") > 2000).count()
+    assert sum(1 for r in report if r.table == "sentences") == sentences_too_long
