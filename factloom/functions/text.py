@@ -89,11 +89,26 @@ def show_relations(rels: Column) -> Column:
     return F.array_join(F.transform(rels, show_relation), "\n")
 
 
+DAY_MS = 86_400_000
+
+
 def epoch_millis(day: Column) -> Column:
-    """A date as epoch milliseconds at UTC midnight (the session time zone is UTC)."""
-    return F.unix_millis(F.to_timestamp(day))
+    """A date as epoch milliseconds at UTC midnight, whatever the session time zone."""
+    return F.unix_date(day).cast("bigint") * F.lit(DAY_MS)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
 
 
 def spell_start(ms: Column) -> Column:
-    """Epoch milliseconds as an XSD date-time, the start of a graph spell."""
-    return F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd'T'HH:mm:ss")
+    """Epoch milliseconds as an XSD date-time in UTC ('yyyy-MM-ddTHH:mm:ss'), the start of a graph spell."""
+    day = F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int")).cast("string")
+    secs = F.floor(F.pmod(ms, F.lit(DAY_MS)) / F.lit(1000)).cast("int")
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    return F.concat(day, F.lit("T"), two(F.floor(secs / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(secs, F.lit(60))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.functions.text import spell_start
 from factloom.session import checkpoint_dir
 
 
@@ -106,7 +107,7 @@ def _xml_escape(c: Column) -> Column:
 
 
 def _xsd(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    return spell_start(F.unix_millis(ts))
 
 
 GEXF_HEAD = (

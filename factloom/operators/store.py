@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from factloom.functions.text import epoch_millis
 from factloom.operators.joins import small_side
 from factloom.operators.ranking import rank_within
 
@@ -121,7 +122,7 @@ def evidence_from_store(triples: DataFrame, links: DataFrame, terms: DataFrame,
              .select("term_id", "abstract_id").distinct())
     named = pairs.join(small_side(terms.select("term_id", "term").dropDuplicates(["term_id"])), "term_id")
     dates = abstracts.select(F.col("id").alias("abstract_id"),
-                             F.unix_millis(F.to_timestamp("pub_date")).alias("_ms"))
+                             epoch_millis(F.col("pub_date")).alias("_ms"))
     ev = triples.join(named, "abstract_id").join(dates, "abstract_id", "left")
     return ev.select(F.col("abstract_id").cast("string").alias("pmid"), "sentence_num", "relation_num",
                      "term_id", "predicate", "subject", F.col("object").alias("obj"), "term",

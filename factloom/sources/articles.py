@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.functions.text import date_from_parts
+from factloom.functions.text import date_from_parts, epoch_millis
 from factloom.sources.tables import spread
 
 RECORD_SCHEMA = (
@@ -106,7 +106,7 @@ def valid_timestamp(dates: Column) -> Column:
     """Latest DateCreated as epoch milliseconds at UTC midnight; 0 if none or any is invalid."""
     days = F.transform(dates, lambda d: date_from_parts(d["Year"], d["Month"], d["Day"]))
     any_bad = F.exists(days, lambda d: d.isNull())
-    latest = F.unix_millis(F.to_timestamp(F.array_max(days)))
+    latest = epoch_millis(F.array_max(days))
     return (F.when(dates.isNull() | (F.size(dates) == 0) | any_bad, F.lit(0).cast("bigint"))
             .otherwise(latest))
 

@@ -98,3 +98,20 @@ def test_term_stream_and_json_subscriber(spark, root, tmp_path):
     feeds.run_until_caught_up(follow.writeStream.foreachBatch(
         lambda df, i: feeds.write_batch(df, out2, i)), str(tmp_path / "ck2"))
     assert rows_of(feeds.read_batches(spark, out2, EVIDENCE).drop("batch_id")) == rows_of(ev)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, root):
+    from factloom.plans import articles as PA
+    from factloom.plans import search as PS
+    base = os.path.join(root, "odd")
+    jobs = [lambda: PA.article_timestamps(spark, base), lambda: PS.daily_term_hits(spark, base),
+            lambda: PE.evidence_gexf(spark, base).select("line")]
+    utc = [rows_of(job()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = [rows_of(job()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, elsewhere):
+        assert [tuple(x for x in r if not isinstance(x, dt.datetime)) for r in a] == \
+            [tuple(x for x in r if not isinstance(x, dt.datetime)) for r in b]
