@@ -89,7 +89,12 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                  .where(F.col("a") != F.col("b"))
                  .unionByName(low2.select("a", F.col("m").alias("b"))).distinct())
         small = _stable(small)
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
+        # Both edge sets are distinct, so they are equal when a full outer join on the edge
+        # leaves no unmatched row: one shuffle instead of two set differences.
+        diff = (small.withColumn("_new", F.lit(True))
+                .join(e.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        changed = diff.limit(1).count()
         e = small
         if changed == 0:
             break
