@@ -59,10 +59,6 @@ def quote_csv(c: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-def epoch_millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """A strictly valid numeric Year-Month-Day as a date, else NULL."""
     digits = year.rlike(r"^[0-9]{1,4}$") & month.rlike(r"^[0-9]{1,2}$") & day.rlike(r"^[0-9]{1,2}$")

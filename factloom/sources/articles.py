@@ -40,7 +40,8 @@ def read_article_files(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("lineSep", "</PubmedArticle>").text(path) \
         .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    start = F.locate("<PubmedArticle", F.col("value"))
+    # The element's own tag, not the enclosing <PubmedArticleSet>.
+    start = F.regexp_instr(F.col("value"), F.lit(r"<PubmedArticle[\s>]"))
     record = F.concat(F.substring(F.col("value"), start, 1 << 30), F.lit("</PubmedArticle>"))
     return (raw.where(start > 0)
             .select(F.monotonically_increasing_id().alias("record_id"), "source_file",
