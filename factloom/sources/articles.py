@@ -37,15 +37,17 @@ def read_article_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read as text split on the closing tag, so a file of any size is cut
     into records by the scan itself; the prolog and the set's tags are dropped.
+    ``fetched_at`` is the file's modification time, so rereading gives the same rows.
     """
-    raw = spark.read.option("lineSep", "</PubmedArticle>").text(path) \
-        .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    raw = spark.read.option("lineSep", "</PubmedArticle>").text(path).select(
+        "value", F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"))
     # The element's own tag, not the enclosing <PubmedArticleSet>.
     start = F.regexp_instr(F.col("value"), F.lit(r"<PubmedArticle[\s>]"))
     record = F.concat(F.substring(F.col("value"), start, 1 << 30), F.lit("</PubmedArticle>"))
     return (raw.where(start > 0)
-            .select(F.monotonically_increasing_id().alias("record_id"), "source_file",
-                    F.current_timestamp().alias("fetched_at"), record.alias("xml")))
+            .select(F.monotonically_increasing_id().alias("record_id"), "source_file", "fetched_at",
+                    record.alias("xml")))
 
 
 # Private-use marks placed around the title, the abstract block and each abstract
