@@ -53,6 +53,6 @@ def parse_evidence_lines(lines: DataFrame) -> DataFrame:
 def read_evidence_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of evidence CSV files, keyed by file and position, ready for ``classify_lines``."""
     raw = spark.read.text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"))
     return raw.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line")

@@ -10,4 +10,4 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the term files under ``path`` as ``term`` and the file they came from."""
     return spark.read.text(path).select(
         F.col("value").alias("term"),
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("list_name"))
+        F.col("_metadata.file_name").alias("list_name"))
