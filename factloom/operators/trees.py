@@ -55,16 +55,15 @@ def tree_status(tree: Column) -> Column:
 
 
 def by_sentence(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by the sentence key, into at least as many parts as the input has.
+    """Hash-partition rows by the sentence key into ``spark.sql.shuffle.partitions`` parts.
 
     Extraction after this shuffle is CPU-bound while the shuffled sentences are
     small, so adaptive execution would coalesce them into a few large partitions
-    by bytes; an explicit partition count keeps the work spread over the cluster.
-    The count is ``spark.sql.shuffle.partitions`` or, for a larger input, its own
-    number of scan splits, so no partition grows beyond an input split. Later
-    aggregations and windows on the sentence key reuse this partitioning.
+    by bytes; an explicit partition count keeps the work spread over the cluster
+    (size the setting to the input, as for any shuffle). Later aggregations and
+    windows on the sentence key reuse this partitioning.
     """
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(parts, *SENTENCE_KEY)
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.operators import extract, trees
-from factloom.sources.tables import read_table
+from factloom.sources.tables import read_table, spread
 
 
 def _sentence_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "sentence_trees").select(
+    return spread(read_table(spark, base_dir, "sentence_trees")).select(
         "abstract_id", "sentence_num", "sentence", "parse_tree")
 
 

@@ -16,7 +16,7 @@ from factloom.operators import store as ST
 from factloom.operators import trees as TR
 from factloom.sources import articles as SA
 from factloom.session import checkpoint_dir, scratch_dir
-from factloom.sources.tables import read_table
+from factloom.sources.tables import read_table, spread
 
 ABSTRACTS_SCHEMA = ("id bigint, db string, pub_date date, journal_title string, journal_vol string, "
                     "journal_issue string, authors string, title string, abstract string, retrieve_date date")
@@ -77,8 +77,8 @@ def store_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
     (0 when unknown). Repeated links count once; links with a missing id are skipped.
     """
     triples = X.binary_triples(X.extract_from_trees(
-        read_table(spark, base_dir, "sentence_trees").select("abstract_id", "sentence_num", "sentence",
-                                                             "parse_tree"),
+        spread(read_table(spark, base_dir, "sentence_trees")).select("abstract_id", "sentence_num", "sentence",
+                                                                     "parse_tree"),
         read_table(spark, base_dir, "lexicon")))
     return ST.evidence_from_store(triples, read_table(spark, base_dir, "stored_links"),
                                   read_table(spark, base_dir, "terms"),
@@ -96,7 +96,7 @@ def relational_layout(spark: SparkSession, base_dir: str, run_date: dt.date | No
     date = run_date if run_date is not None else dt.date.today()
     terms = read_table(spark, base_dir, "terms")
     term_rows = terms.groupBy("term").agg(F.max("search").alias("search"), F.min("date_added").alias("date_added"))
-    sentence_rows = TR.dedupe_sentences(read_table(spark, base_dir, "sentence_trees")
+    sentence_rows = TR.dedupe_sentences(spread(read_table(spark, base_dir, "sentence_trees"))
                                         .select("abstract_id", "sentence_num", "sentence", "parse_tree"))
     sentences = ST.assign_ids(sentence_rows, ["abstract_id", "sentence_num"]).select(
         "id", "abstract_id", "sentence_num", "sentence", "parse_tree")
@@ -182,7 +182,7 @@ def relations_of(sentences: DataFrame, lexicon: DataFrame, run_date) -> DataFram
 def load_store_relations(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Relations of a store load: stored sentences plus the sentences of newly loaded articles."""
     date = run_date if run_date is not None else dt.date.today()
-    stored_sentences = read_table(spark, base_dir, "sentence_trees").select(
+    stored_sentences = spread(read_table(spark, base_dir, "sentence_trees")).select(
         "abstract_id", "sentence_num", "sentence", "parse_tree")
     stored = read_table(spark, base_dir, "stored_abstracts")
     # Only the abstract text of new articles is needed, so the other record fields are never parsed.

@@ -22,11 +22,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan yields fewer partitions.
+    """Round-robin a table scan over the default parallelism when it yields fewer partitions.
 
-    For CPU-heavy row work (XML parsing) on an input of few large files. A big input
-    already splits into many partitions and is left as it is, so no shuffle is added
-    at scale.
+    For CPU-heavy row work (XML parsing, tree leaves) on an input of few large
+    files. A big input already splits into many partitions and is left as it is,
+    so no shuffle is added at scale. Apply it to scans only: counting the
+    partitions of a plan that contains a shuffle would run that shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
