@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from factloom.functions.text import merge_phrases, phrase_key
-from factloom.operators.joins import small_side
+from factloom.operators.joins import DEFAULT_BROADCAST_ROWS, is_small
 from factloom.operators.trees import SENTENCE_KEY, by_sentence, dedupe_sentences, restore_brackets
 
 # Words, numbers (with inner '-', '/', '.', apostrophes) or any single other character.
@@ -98,17 +98,21 @@ def _unit_window() -> Window:
     return Window.partitionBy(*SENTENCE_KEY).orderBy("unit")
 
 
-def word_table(lexicon: DataFrame) -> DataFrame:
+def word_table(lexicon: DataFrame, small: bool = False) -> DataFrame:
     """The supplied word table plus the closed-class words it lacks: word, tag, lemma, verbal.
 
     ``verbal`` marks words whose lemma is also the lemma of a verb form in the
     table ('signal' when 'signaled' is listed), so a noun form may act as a verb.
+    ``small`` says the table passed a size check, so its own joins broadcast it.
     """
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     closed = lexicon.sparkSession.createDataFrame(list(CLOSED_CLASS), "word string, tag string, lemma string")
     words = lexicon.select("word", "tag", "lemma")
-    table = words.unionByName(closed.join(small_side(words.select("word")), "word", "left_anti"))
-    verbs = small_side(words.where(F.col("tag").isin(*VERB_TAGS)).select("lemma"))
-    # Semi and anti joins against the broadcast verb lemmas need no distinct (and no shuffle).
+    table = words.unionByName(closed.join(side(words.select("word")), "word", "left_anti"))
+    verbs = side(words.where(F.col("tag").isin(*VERB_TAGS)).select("lemma"))
+    # Semi and anti joins against the verb lemmas need no distinct (and, broadcast, no shuffle).
     return (table.join(verbs, "lemma", "left_semi").withColumn("verbal", F.lit(True))
             .unionByName(table.join(verbs, "lemma", "left_anti").withColumn("verbal", F.lit(False)))
             .select("word", "tag", "lemma", "verbal"))
@@ -161,8 +165,11 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     verb lemmas between a subject and an object), and participles after
     auxiliaries or inside a noun phrase.
     """
-    lex = small_side(word_table(lexicon).select(F.col("word").alias("_word"), F.col("tag").alias("_lex_tag"),
-                                                F.col("lemma").alias("_lex_lemma"), "verbal"))
+    # One bounded count decides for the word table and the joins that build it.
+    small = is_small(lexicon, DEFAULT_BROADCAST_ROWS - len(CLOSED_CLASS))
+    lex = word_table(lexicon, small).select(F.col("word").alias("_word"), F.col("tag").alias("_lex_tag"),
+                                            F.col("lemma").alias("_lex_lemma"), "verbal")
+    lex = F.broadcast(lex) if small else lex
     low = F.lower(F.col("token"))
     joined = tokens.join(lex, low == F.col("_word"), "left")
     w = _tok_window()
