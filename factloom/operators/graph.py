@@ -63,8 +63,7 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components; ``component`` is the smallest id (binary order), with its size.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every
@@ -75,7 +74,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     e = (edges.where(F.col("src") != F.col("dst"))
          .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
     e = _stable(e)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         # Large star: link every larger neighbour of u to the smallest node around u.
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -94,10 +94,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         diff = (small.withColumn("_new", F.lit(True))
                 .join(e.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
                 .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        changed = diff.limit(1).count()
+        changed = not diff.isEmpty()
         e = small
-        if changed == 0:
-            break
     labels = e.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
     comp = (nodes.select("id").join(labels, "id", "left")
             .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
