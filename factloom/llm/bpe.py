@@ -33,7 +33,7 @@ SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 BLANK, LETTER, NUMBER, OTHER = range(4)
 
-SLICE_BYTES = 8 << 20  # texts encoded together; a longer text is a slice of its own
+SLICE_BYTES = 2 << 20  # texts encoded together; a longer text is a slice of its own
 
 
 @cache
