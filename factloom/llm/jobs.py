@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm import bpe, quality_rules, repeats, secrets, simhash
+from factloom.llm import bpe, quality_model, quality_rules, repeats, secrets, simhash, warc
+from factloom.session import scratch_dir
 from factloom.sources.tables import read_table
 
 
@@ -60,3 +61,16 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document linked to it by three bits or fewer."""
     found = simhash.near_duplicates(read_table(spark, base_dir, "documents"), size=3, radius=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as web archives in the shared folder and list the records read back from them."""
+    folder = scratch_dir(spark, "archives")
+    manifest = warc.write_archives(read_table(spark, base_dir, "pages"), folder)
+    return warc.read_archives(manifest, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four fifths of them."""
+    return quality_model.score_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
