@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm import bpe, quality_model, quality_rules, repeats, secrets, simhash, warc
+from factloom.llm import bpe, decontaminate, quality_model, quality_rules, repeats, secrets, simhash, warc
 from factloom.session import scratch_dir
 from factloom.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels of four fifths of them."""
     return quality_model.score_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they share."""
+    return decontaminate.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from factloom.llm.flat import buffers, text_slices, word_borders, word_hashes
+from factloom.llm.sums import sum_arrays
 from factloom.session import staged
 
 # Kinds of characters whose share of a text is a statistic.
@@ -100,19 +101,10 @@ class QualityModel:
 
 
 def _summed(rows: DataFrame, add) -> np.ndarray:
-    """Sum of ``add(statistics, labels)``, a flat array, over all rows; each task sends one such array."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = add(_matrix(batch["statistics"]), batch["label"].to_numpy(zero_copy_only=False).astype(float))
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "value"])
-
-    sums = (rows.select("statistics", "label").mapInArrow(run, "i bigint, value double")
-            .groupBy("i").agg(F.sum("value").alias("value")).toPandas().sort_values("i"))
-    return sums["value"].to_numpy()
+    """Sum of ``add(statistics, labels)``, a flat array, over all rows; empty without rows."""
+    total = sum_arrays(rows.select("statistics", "label"), lambda batch: add(
+        _matrix(batch["statistics"]), batch["label"].to_numpy(zero_copy_only=False).astype(float)))
+    return np.zeros(0) if total is None else total
 
 
 def non_decreasing(means: np.ndarray, weights: np.ndarray) -> np.ndarray:
