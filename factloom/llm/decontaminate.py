@@ -28,7 +28,7 @@ LATENT = 64  # directions that are kept
 EXTRA = 8  # further random directions, for accuracy
 PASSAGE_WORDS = 40
 CELL_WORDS = 4  # windows begin and end at multiples of this
-CLOSE = 0.5  # cosine from which words are compared
+CLOSE = 0.6  # cosine from which words are compared
 SHARED = 0.6  # of an item's words, in order, that a document must have
 VERBATIM = 0.9  # from here on, the answer isn't checked
 ANSWER = 0.5  # of the answer's words
@@ -51,6 +51,16 @@ def _buckets(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(51)).astype(np.uint16)
 
 
+def _run_sums(values: np.ndarray, picks: np.ndarray, first: np.ndarray, most: int) -> np.ndarray:
+    """Sum of the picked rows of ``values`` in each run of ``picks``, of at most ``most`` picks."""
+    sizes = np.diff(np.append(first, len(picks)))
+    out = values[picks[first]]
+    for k in range(1, most):
+        longer = np.flatnonzero(sizes > k)
+        out[longer] += values[picks[first[longer] + k]]
+    return out
+
+
 def document_counts(documents: DataFrame) -> np.ndarray:
     """In how many texts each hashed word occurs, and the number of texts at the end."""
     def add(batch: pa.RecordBatch) -> np.ndarray:
@@ -96,7 +106,7 @@ def latent_space(documents: DataFrame) -> np.ndarray:
             first = np.flatnonzero(place % PASSAGE_WORDS == 0)
             passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
             norm = np.add.reduceat(weights[words] ** 2, first) + 1e-6
-            seen = np.add.reduceat(weighted[words], first) / norm[:, None]
+            seen = _run_sums(weighted, words, first, PASSAGE_WORDS) / norm[:, None]
             order = np.argsort(words, kind="stable")
             held = words[order]
             begin = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
@@ -144,11 +154,15 @@ class Items:
         kept = [i for i in range(len(rows)) if at[i + 1] > at[i]]
         self.ids = [rows[i]["item_id"] for i in kept]
         self.words = [words[at[i]:at[i + 1]].tolist() for i in kept]
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
         self.answers = [set(answers[answer_at[i]:answer_at[i + 1]].tolist()) for i in kept]
         self.places = _unit(np.array([space[_buckets(words[at[i]:at[i + 1]])].sum(0) for i in kept]).reshape(
             len(kept), space.shape[1]))
+        self.holds = np.zeros((len(kept), BUCKETS), bool)
+        for i, own in enumerate(self.words):
+            self.holds[i, _buckets(np.array(own, np.uint64))] = True
         # Items of similar length are searched with windows of one size, in cells.
-        cells = np.maximum(1, np.round(np.array([len(w) for w in self.words]) / CELL_WORDS)).astype(int)
+        cells = np.maximum(1, np.round(self.lengths / CELL_WORDS)).astype(int)
         sizes = np.maximum(1, np.round(1.25 ** np.round(np.log(np.maximum(cells, 1)) / np.log(1.25)))).astype(int)
         self.by_size = {int(s): np.flatnonzero(sizes == s) for s in np.unique(sizes)}
 
@@ -161,21 +175,29 @@ class Items:
         cell = np.flatnonzero(place % CELL_WORDS == 0)
         text = np.searchsorted(at, cell, "right") - 1
         total = np.zeros((len(cell) + 1, space.shape[1]))
-        np.cumsum(np.add.reduceat(space[_buckets(words)], cell), 0, out=total[1:])
+        hashed = _buckets(words)
+        np.cumsum(_run_sums(space, hashed, cell, CELL_WORDS), 0, out=total[1:])
         last = np.searchsorted(text, text, "right")  # the end of each cell's text, in cells
         for size, items in self.by_size.items():
             end = np.minimum(np.arange(len(cell)) + size, last)
             near = _unit((total[end] - total[:-1]).astype(np.float32)) @ self.places[items].T
-            found = np.argwhere(near >= CLOSE)
+            c, i = np.nonzero(near >= CLOSE)
+            # The words around each window; too few words of the item there can't hold enough of it in order.
+            low = np.maximum(at[text[c]], cell[c] - CELL_WORDS)
+            high = np.minimum(at[text[c] + 1], cell[c] + (size + 2) * CELL_WORDS)
+            common = np.zeros(len(c), np.int64)
+            for step in range((size + 3) * CELL_WORDS):
+                here = low + step
+                common += self.holds[items[i], hashed[np.minimum(here, len(words) - 1)]] & (here < high)
+            likely = np.flatnonzero(common >= SHARED * self.lengths[items[i]])
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for c, i in found.tolist():
-                item, n = items[i], int(text[c])
-                low, high = max(at[n], cell[c] - CELL_WORDS), min(at[n + 1], cell[c] + (size + 2) * CELL_WORDS)
-                passage, wanted = words[low:high].tolist(), self.words[item]
+            for k in likely.tolist():
+                item, n = int(items[i[k]]), int(text[c[k]])
+                passage, wanted = words[low[k]:high[k]].tolist(), self.words[item]
                 shared = common_subsequence(wanted, passage) / len(wanted)
                 answer = self.answers[item]
                 if shared >= VERBATIM or shared >= SHARED and len(answer.intersection(passage)) >= ANSWER * len(answer):
-                    best[n, item] = max(best.get((n, item), (0.0, 0.0)), (shared, float(near[c, i])))
+                    best[n, item] = max(best.get((n, item), (0.0, 0.0)), (shared, float(near[c[k], i[k]])))
             for (n, item), (shared, cosine) in best.items():
                 yield n, self.ids[item], cosine, shared
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm import bpe, decontaminate, quality_model, quality_rules, repeats, secrets, simhash, warc
+from factloom.llm import bpe, decontaminate, licences, quality_model, quality_rules, repeats, secrets, simhash, warc
 from factloom.session import scratch_dir
 from factloom.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they share."""
     return decontaminate.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def classify_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence paragraphs of all documents with the family that the trained classifier gives them."""
+    return licences.scan_licences(read_table(spark, base_dir, "documents"))
