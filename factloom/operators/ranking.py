@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from factloom.operators.joins import small_side
+from factloom.session import checkpoint_dir
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -31,9 +32,12 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     With no ``group_cols`` the rank is global, still without a single-task window.
     """
     group = list(group_cols)
+    checkpoint_dir(df.sparkSession)
+    # One stored copy gives both the counts and the result: sorted anew, rows could fall into
+    # other partitions.
     ordered = df.orderBy(*_cols(group), *_cols(order_cols)) \
         .withColumn("_part", F.spark_partition_id()) \
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     counts = (ordered.groupBy("_part", *group)
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(*group).orderBy("_part") \

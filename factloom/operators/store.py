@@ -76,7 +76,9 @@ def resolve_key_changes(changes: DataFrame, stored_ids: DataFrame, sentences: Da
     claim = Window.partitionBy(F.coalesce(F.col("new_id"), -F.col("change_id"))).orderBy(
         "requested_at", "change_id")
     live_update = (F.col("_pos") == 1) & F.col("new_id").isNotNull() & F.col("_stored").isNull()
-    c = c.withColumn("_claim", F.when(live_update, F.row_number().over(claim)))
+    # Only updates that can still apply claim their new id.
+    c = c.withColumn("_claim", F.when(live_update, F.sum(live_update.cast("int")).over(
+        claim.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     action = (F.when(F.col("_pos") > 1, "superseded")
               .when(F.col("new_id").isNull() & F.col("_has_sentences").isNotNull(), "blocked_delete")
               .when(F.col("new_id").isNull(), "delete")

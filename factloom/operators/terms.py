@@ -27,7 +27,7 @@ def import_terms(lines: DataFrame, run_date: dt.date | None = None, column: str
 
 def append_new_terms(imported: DataFrame, stored: DataFrame) -> DataFrame:
     """Imported terms the store does not hold yet; appending these never duplicates."""
-    return imported.join(stored.select("term").distinct(), "term", "left_anti")
+    return imported.join(stored.select(strip_space(F.col("term")).alias("term")).distinct(), "term", "left_anti")
 
 
 def research_requests(messages: DataFrame, bot: str = DEFAULT_BOT, keep: tuple[str, ...] = ()) -> DataFrame:

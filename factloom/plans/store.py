@@ -235,8 +235,8 @@ def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, le
                    supplied_trees: DataFrame, store_dir: str, run_date: dt.date) -> dict[str, int]:
     """Incrementally load downloaded article records into the store at ``store_dir``.
 
-    Parents are written first: quarantine, abstracts (a stored row always wins),
-    the load manifest, links of every matching term to new and old articles,
+    Parents are written first: quarantine, the load manifest (so that a stop right
+    after it is repaired too), abstracts (a stored row always wins), links of every matching term to new and old articles,
     sentences and relations of articles whose load has not completed, and last
     the completion marker. Every append skips keys already present, so a rerun
     adds nothing and a rerun after a failure finishes the half-done load.
@@ -251,9 +251,9 @@ def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, le
     firsts = A.first_records(parsed)
     stored = _read_store(spark, store_dir, "abstracts")
     new = _new_abstracts(firsts, stored, run_date)
-    added["abstracts"] = _append_new(spark, store_dir, "abstracts", new)
     added["loads"] = _append_new(spark, store_dir, "loads",
                                  new.select("id", F.lit(load_id).alias("load_id")))
+    added["abstracts"] = _append_new(spark, store_dir, "abstracts", new)
     abstracts = _read_store(spark, store_dir, "abstracts")
     links = A.match_terms(terms, abstracts.select(F.col("id").alias("pmid"), "title", "abstract"),
                           "all_words").select("term_id", F.col("pmid").alias("abstract_id"))

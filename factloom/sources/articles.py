@@ -59,7 +59,7 @@ SECTION_START = "\ue005"
 
 def _mark(xml: Column, tag: str, start: str, end: str) -> Column:
     """Put ``start`` after the opening tag and ``end`` before the closing tag of every ``tag``."""
-    attrs = r"(?:\s[^>]*)?"
+    attrs = r"""(?:\s+[\w:.-]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*"""  # values may hold ">"
     xml = F.regexp_replace(xml, rf"<{tag}({attrs})/>", rf"<{tag}$1></{tag}>")
     xml = F.regexp_replace(xml, rf"(<{tag}{attrs}>)", "$1" + start)
     return F.replace(xml, F.lit(f"</{tag}>"), F.lit(end + f"</{tag}>"))
@@ -124,8 +124,11 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.from_xml("xml", RECORD_SCHEMA, XML_OPTIONS).alias("p"))
     cit = F.col("p.MedlineCitation")
     pmid_text = F.regexp_replace(cit["PMID"], r"^\s+|\s+$", "")
-    well_formed = F.col("p._corrupt_record").isNull()
-    has_id = pmid_text.rlike(r"^[0-9]+$")
+    # The reader stops at the end of the first element; anything but space after it is an error.
+    ends = F.split("xml", "</PubmedArticle>")
+    one_root = (F.size(ends) < 3) & ((F.size(ends) == 1) | ~F.get(ends, F.lit(1)).rlike(r"\S"))
+    well_formed = F.col("p._corrupt_record").isNull() & one_root
+    has_id = pmid_text.rlike(r"^[0-9]+$") & pmid_text.try_cast("bigint").isNotNull()
     status = F.when(~well_formed, "malformed").when(~has_id, "no_id").otherwise("ok")
     first_date = F.try_element_at(cit["DateCreated"], F.lit(1))
     ok = F.col("status") == "ok"
@@ -140,7 +143,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     return staged.select(
         "record_id", "source_file", "fetched_at", "status",
-        guard(F.col("pmid_text").cast("bigint")).alias("pmid"),
+        guard(F.col("pmid_text").try_cast("bigint")).alias("pmid"),
         guard(F.coalesce(F.col("p.MedlineCitation.Article.Journal.Title"), F.lit(""))).alias("journal_title"),
         guard(F.coalesce(F.col("p.MedlineCitation.Article.Journal.JournalIssue.Volume"), F.lit(""))).alias("journal_vol"),
         guard(F.coalesce(F.col("p.MedlineCitation.Article.Journal.JournalIssue.Issue"), F.lit(""))).alias("journal_issue"),

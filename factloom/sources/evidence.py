@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 EVIDENCE_FIELDS = ("pmid", "predicate", "subject", "obj", "term", "timestamp")
 
 # One CSV field: quoted (with "" for a quote inside) or bare without quotes or commas.
-_FIELD = r'"(?:[^"]|"")*"|[^",]*'
+_FIELD = r'"[^"]*(?:""[^"]*)*"|[^",]*'
 LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+FIELD_PATTERN = rf",({_FIELD})"  # of a line with a comma put before it, so no match is empty
 
 
 def unquote(field: Column) -> Column:
@@ -20,7 +20,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Field values of a CSV line, or NULL when the line is not valid CSV."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.when(line.rlike(LINE_PATTERN), F.transform(raw, unquote))
 
 
@@ -29,7 +29,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"))
     staged = lines.select("line_id", "file_name", "line", fields.alias("f"))
     width_ok = F.col("f").isNotNull() & (F.size("f") == 6)
-    numeric = F.col("f")[0].rlike(r"^[0-9]+$") & F.col("f")[5].rlike(r"^[0-9]+$")
+    numeric = F.col("f")[0].rlike(r"^[0-9]+$") & F.col("f")[5].rlike(r"^[0-9]+$") \
+        & F.col("f")[5].try_cast("bigint").isNotNull()
     reason = F.when(~width_ok | F.col("f").isNull(), "width").when(~numeric, "not_numeric")
     return staged.withColumn("reason", reason)
 
