@@ -27,11 +27,12 @@ def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     found = secrets.scan_secrets(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    return found.select("doc_id", *[
-        F.size(F.filter("known", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-        for kind in secrets.FORMS],
-        F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select(
+        "doc_id", *map(number, secrets.FORMS), F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
