@@ -58,6 +58,17 @@ def entity_degree(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                             for c in ("out_edges", "in_edges", "neighbours")]))
 
 
+def indirect_links(edges: DataFrame) -> DataFrame:
+    """Pairs ``source, target`` without a link in either direction, joined ``via`` so many third labels."""
+    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    pairs = (links.select(F.col("src").alias("source"), F.col("dst").alias("middle"))
+             .join(links.select(F.col("src").alias("middle"), F.col("dst").alias("target")), "middle")
+             .where(F.col("source") != F.col("target"))
+             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("via")))
+    direct = links.toDF("source", "target").unionByName(links.toDF("target", "source"))
+    return pairs.join(direct, ["source", "target"], "left_anti")
+
+
 def _stable(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)

@@ -4,8 +4,6 @@ A plain ``row_number().over(Window.partitionBy(g))`` sends each group to one tas
 ``rank_within`` instead range-partitions on (group, order): a hot group spreads
 over many partitions, each partition numbers its rows locally, and a small table
 of per-partition counts gives every partition its offset inside each group.
-``top_n_within`` keeps the best ``n`` per (group, salt bucket) before the final
-ranking, so the last step sees at most ``buckets * n`` rows of any group.
 """
 
 from __future__ import annotations
@@ -48,27 +46,3 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     start_col = start if isinstance(start, Column) else F.lit(start)
     rank = start_col + F.col("_before") + (F.col("_row") - F.col("_first")) + 1
     return joined.withColumn(name, rank).drop("_part", "_row", "_first", "_before")
-
-
-def top_n_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                 n: int, name: str = "rank", salt_col: str | Column | None = None,
-                 buckets: int = 32) -> DataFrame:
-    """Keep the first ``n`` rows of each group by ``order_cols`` and number them from 1.
-
-    Rows are first cut to the best ``n`` per (group, bucket of ``salt_col``), so a
-    hot group is split over ``buckets`` tasks; the final ranking then sees at most
-    ``buckets * n`` rows of it.
-    """
-    group = list(group_cols)
-    order = _cols(order_cols)
-    salt = F.col(salt_col) if isinstance(salt_col, str) else salt_col
-    if salt is None:
-        salt = F.xxhash64(*order)
-    bucket = F.pmod(F.xxhash64(salt), F.lit(buckets))
-    local = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    candidates = (df.withColumn("_bucket", bucket)
-                  .withColumn("_local", F.row_number().over(local))
-                  .where(F.col("_local") <= n).drop("_bucket", "_local"))
-    final = Window.partitionBy(*group).orderBy(*order)
-    return (candidates.withColumn(name, F.row_number().over(final))
-            .where(F.col(name) <= n))

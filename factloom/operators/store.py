@@ -10,8 +10,9 @@ and a load is finished only when its completion marker is written last.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,6 +50,32 @@ def orphan_links(links: DataFrame, terms: DataFrame, abstracts: DataFrame) -> Da
     return j.where(bad_term | bad_art).select("link_id", "term_id", "abstract_id", missing.alias("missing"))
 
 
+def missing_parents(links: DataFrame, terms: DataFrame, abstracts: DataFrame, sentences: DataFrame,
+                    relations: DataFrame) -> DataFrame:
+    """Ids that a table of the store refers to but their own table lacks, with the number of referring ``rows``.
+
+    ``sentence_num`` is set for missing sentences only; null ids refer to nothing.
+    """
+    no_num = F.lit(None).cast("int").alias("sentence_num")
+
+    def missing(reference: str, children: DataFrame, parents: DataFrame) -> DataFrame:
+        used = children.where("parent_id IS NOT NULL").groupBy("parent_id", "sentence_num").agg(
+            F.count(F.lit(1)).alias("rows"))
+        return used.join(parents, parents.columns, "left_anti").select(
+            F.lit(reference).alias("reference"), "parent_id", "sentence_num", "rows")
+
+    def ids(rows: DataFrame, column: str, *more: str | Column) -> DataFrame:
+        return rows.select(F.col(column).alias("parent_id"), *more)
+
+    articles = ids(abstracts, "id")
+    return (missing("terms_abstracts.term_id", ids(links, "term_id", no_num), ids(terms, "term_id"))
+            .unionByName(missing("terms_abstracts.abstract_id", ids(links, "abstract_id", no_num), articles))
+            .unionByName(missing("sentences.abstract_id", ids(sentences, "abstract_id", no_num), articles))
+            .unionByName(missing("relations.abstract_id", ids(relations, "abstract_id", no_num), articles))
+            .unionByName(missing("relations.sentence_id", ids(relations, "abstract_id", "sentence_num"),
+                                 ids(sentences, "abstract_id", "sentence_num"))))
+
+
 def blocked_deletes(changes: DataFrame, sentences: DataFrame) -> DataFrame:
     """Requested deletes refused because sentences still refer to the article."""
     per_article = sentences.groupBy(F.col("abstract_id").alias("old_id")).agg(
@@ -99,6 +126,36 @@ def remap_ids(df: DataFrame, column: str, resolved: DataFrame, drop_deleted: boo
     return j.withColumn(column, new_value.cast(df.schema[column].dataType)).drop("_old", "_new", "_action")
 
 
+OUTCOMES = {"update": "updated", "delete": "deleted", "blocked_delete": "blocked", "skipped_update": "skipped",
+            "superseded": "superseded"}
+
+
+def key_change_outcomes(resolved: DataFrame, tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """What became of each change, and how many rows it changes in each table (name -> rows, id column)."""
+    applied = F.col("action").isin("update", "delete")
+    ids = [rows.select(F.col(column).alias("old_id"), F.lit(name).alias("table")) for name, (rows, column) in tables.items()]
+    held = (reduce(DataFrame.unionByName, ids).join(small_side(resolved.where(applied).select("old_id")), "old_id", "left_semi")
+            .groupBy("old_id").agg(*[F.count_if(F.col("table") == name).alias(name) for name in tables]))
+    outcome = F.create_map(*[F.lit(x) for pair in OUTCOMES.items() for x in pair])[F.col("action")]
+    return resolved.join(held, "old_id", "left").select(
+        "change_id", outcome.alias("outcome"),
+        *[F.when(applied, F.coalesce(name, F.lit(0))).otherwise(0).cast("bigint").alias(name) for name in tables])
+
+
+def export_relations(relations: DataFrame, sentence_ids: DataFrame, abstracts: DataFrame, start: int = 0) -> DataFrame:
+    """Stored relations in the relational layout: numbered after ``start``, with their sentence's id.
+
+    A relation loaded twice counts once, by its smallest ``relation_id``. Relations without
+    a stored article or sentence are left out, as the target refuses them.
+    """
+    key = ["abstract_id", "sentence_num", "relation_num"]
+    values = ["subject", "predicate", "object", "extract_date"]
+    one = relations.groupBy(*key).agg(F.min_by(F.struct(*values), "relation_id").alias("r")).select(*key, "r.*")
+    kept = one.join(abstracts.select(F.col("id").alias("abstract_id")), "abstract_id", "left_semi").join(
+        sentence_ids.select("abstract_id", "sentence_num", F.col("id").alias("sentence_id")), ["abstract_id", "sentence_num"])
+    return assign_ids(kept, key, start).select(F.col("id").cast("bigint").alias("id"), "abstract_id", "sentence_id", *values)
+
+
 def assign_ids(df: DataFrame, order: list[str], start: int = 0, name: str = "id") -> DataFrame:
     """Dense surrogate ids from ``start + 1`` in the order of ``order`` (a unique key)."""
     return rank_within(df, [], order, name, start)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.text import strip_space
+from factloom.operators.ranking import rank_within
 
 DEFAULT_BOT = "semanticbot"
 
@@ -30,6 +31,19 @@ def append_new_terms(imported: DataFrame, stored: DataFrame) -> DataFrame:
     return imported.join(stored.select(strip_space(F.col("term")).alias("term")).distinct(), "term", "left_anti")
 
 
+def number_new_terms(lines: DataFrame, stored: DataFrame, run_date: dt.date) -> DataFrame:
+    """Rows to append to the stored terms for the lines ``line_num, term`` of new term files.
+
+    Ids go on after the largest stored ``term_id``, in the order in which the terms
+    first appear. A stored term counts as known without its outer space; case matters.
+    """
+    terms = (lines.select("line_num", strip_space(F.col("term")).alias("term")).where(F.col("term") != "")
+             .groupBy("term").agg(F.min("line_num").alias("line_num")))
+    last = stored.agg(F.max("term_id")).first()[0] or 0
+    return rank_within(append_new_terms(terms, stored), [], ["line_num", "term"], "term_id", last).select(
+        "term_id", "term", F.lit(True).alias("search"), F.lit(run_date).cast("date").alias("date_added"))
+
+
 def research_requests(messages: DataFrame, bot: str = DEFAULT_BOT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages for the bot become research requests or refusals; other talk is ignored.
 

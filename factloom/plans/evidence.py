@@ -54,6 +54,11 @@ def entity_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.entity_mentions(_evidence(spark, base_dir))
 
 
+def indirect_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of entities that evidence joins only through a third one."""
+    return G.indirect_links(G.graph_edges(_evidence(spark, base_dir)))
+
+
 def evidence_graph_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.graph_nodes(_evidence(spark, base_dir))
 
@@ -193,3 +198,12 @@ SELECT line_id, '"' || replace(pmid, '"', '""') || '","' || replace(predicate, '
        || replace(term, '"', '""') || '","' || CAST(timestamp AS VARCHAR) || '"' AS csv
 FROM {_ROWS}
 """
+
+INDIRECT_LINKS_SQL = f"""
+WITH l AS (SELECT DISTINCT subject AS src, obj AS dst FROM ({PARSE_EVIDENCE_LINES_SQL}) WHERE subject <> obj)
+SELECT a.src AS source, b.dst AS target, count(*) AS via
+FROM l a JOIN l b ON a.dst = b.src
+WHERE a.src <> b.dst AND NOT EXISTS (
+  SELECT 1 FROM l WHERE (l.src = a.src AND l.dst = b.dst) OR (l.src = b.dst AND l.dst = a.src))
+GROUP BY a.src, b.dst
+"""

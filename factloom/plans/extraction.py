@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.operators import extract, trees
+from factloom.session import staged
 from factloom.sources.tables import read_table, spread
 
 
@@ -51,6 +52,12 @@ def rejected_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract.rejected_sentences(extract_from_trees(spark, base_dir))
 
 
+def extraction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit output of an extraction run: all relations found, and the sentences that failed."""
+    return staged(extract.extraction_audit(_sentence_trees(spark, base_dir), read_table(spark, base_dir, "lexicon")),
+                  "extraction-audit")
+
+
 def extraction_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentences and relations per extraction status."""
     return extract.extraction_report(extract_from_trees(spark, base_dir))

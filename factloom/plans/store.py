@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from factloom.operators import articles as A
 from factloom.operators import extract as X
 from factloom.operators import store as ST
+from factloom.operators import terms as TM
 from factloom.operators import trees as TR
 from factloom.sources import articles as SA
-from factloom.session import checkpoint_dir, scratch_dir
+from factloom.session import checkpoint_dir, scratch_dir, staged
 from factloom.sources.tables import read_table, spread
 
 ABSTRACTS_SCHEMA = ("id bigint, db string, pub_date date, journal_title string, journal_vol string, "
@@ -24,7 +25,8 @@ LINKS_SCHEMA = "term_id bigint, abstract_id bigint"
 SENTENCES_SCHEMA = "abstract_id bigint, sentence_num int, sentence string, parse_tree string"
 RELATIONS_SCHEMA = ("abstract_id bigint, sentence_num int, relation_num int, subject string, "
                     "predicate string, object string, extract_date date")
-STORE_TABLES = {"abstracts": (ABSTRACTS_SCHEMA, ["id"]),
+STORE_TABLES = {"terms": ("term_id bigint, term string, search boolean, date_added date", ["term_id"]),
+                "abstracts": (ABSTRACTS_SCHEMA, ["id"]),
                 "terms_abstracts": (LINKS_SCHEMA, ["term_id", "abstract_id"]),
                 "sentences": (SENTENCES_SCHEMA, ["abstract_id", "sentence_num"]),
                 "relations": (RELATIONS_SCHEMA, ["abstract_id", "sentence_num", "relation_num"]),
@@ -32,6 +34,10 @@ STORE_TABLES = {"abstracts": (ABSTRACTS_SCHEMA, ["id"]),
                 "loads": ("id bigint, load_id string", ["id"]),
                 "completed": ("load_id string", ["load_id"])}
 
+# Tables that hold article ids, and the column that does.
+CHANGED_TABLES = {"stored_abstracts": "id", "stored_links": "abstract_id", "sentence_trees": "abstract_id",
+                  "stored_relations": "abstract_id"}
+
 
 def dedupe_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.dedupe_links(read_table(spark, base_dir, "stored_links"))
@@ -61,6 +67,45 @@ def apply_key_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.remap_ids(links, "abstract_id", resolved)
 
 
+def write_key_changes(spark: SparkSession, base_dir: str, resolved: DataFrame, out_dir: str) -> None:
+    """Write the store's four tables with the decided changes applied, each to a folder of ``out_dir``."""
+    for name, column in CHANGED_TABLES.items():
+        changed = ST.remap_ids(read_table(spark, base_dir, name), column, resolved, drop_deleted=name == "stored_abstracts")
+        changed.write.parquet(os.path.join(out_dir, name))
+
+
+def key_change_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the requested key changes to the whole store; what became of each, and the rows it changed.
+
+    Deletes are refused while sentences or relations refer to the article.
+    """
+    tables = {name: read_table(spark, base_dir, name) for name in CHANGED_TABLES}
+    referring = tables["sentence_trees"].select("abstract_id").union(tables["stored_relations"].select("abstract_id"))
+    resolved = staged(ST.resolve_key_changes(read_table(spark, base_dir, "key_changes"), tables["stored_abstracts"], referring),
+                      "key-changes")
+    write_key_changes(spark, base_dir, resolved, scratch_dir(spark, "changed-store"))
+    names = ("abstracts", "links", "sentences", "relations")
+    return ST.key_change_outcomes(resolved, {
+        name: (tables[table], column) for name, (table, column) in zip(names, CHANGED_TABLES.items())})
+
+
+def store_reference_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing parents of all five references between the store's tables."""
+    return ST.missing_parents(*[read_table(spark, base_dir, name) for name in (
+        "stored_links", "terms", "stored_abstracts", "sentence_trees", "stored_relations")])
+
+
+def store_relations_export(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:
+    """The stored relations as written for the relational target."""
+    return staged(ST.export_relations(read_table(spark, base_dir, "stored_relations"), assign_sentence_ids(spark, base_dir),
+                                      read_table(spark, base_dir, "stored_abstracts"), start), "relations-export")
+
+
+def import_term_lines(spark: SparkSession, lines: DataFrame, store_dir: str, run_date: dt.date) -> int:
+    """Add the terms of new files (``line_num, term``) to the store's terms; a rerun adds none."""
+    return _append_new(spark, store_dir, "terms", TM.number_new_terms(lines, _read_store(spark, store_dir, "terms"), run_date))
+
+
 def assign_sentence_ids(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:
     keys = read_table(spark, base_dir, "sentence_trees").select("abstract_id", "sentence_num").distinct()
     return ST.assign_ids(keys, ["abstract_id", "sentence_num"], start).select(
@@ -96,8 +141,15 @@ def relational_layout(spark: SparkSession, base_dir: str, run_date: dt.date | No
     date = run_date if run_date is not None else dt.date.today()
     terms = read_table(spark, base_dir, "terms")
     term_rows = terms.groupBy("term").agg(F.max("search").alias("search"), F.min("date_added").alias("date_added"))
+    term_ids = ST.assign_ids(term_rows, ["term"])
+    abstracts = merged_abstracts(spark, base_dir, date)
+    loaded = abstracts.select(F.col("id").alias("abstract_id"))
+    links = (read_table(spark, base_dir, "stored_links").select("term_id", "abstract_id")
+             .join(terms.select("term_id", "term").distinct(), "term_id").join(term_ids.select("id", "term"), "term")
+             .select(F.col("id").alias("term_id"), "abstract_id").join(loaded, "abstract_id", "left_semi"))
     sentence_rows = TR.dedupe_sentences(spread(read_table(spark, base_dir, "sentence_trees"))
-                                        .select("abstract_id", "sentence_num", "sentence", "parse_tree"))
+                                        .select("abstract_id", "sentence_num", "sentence", "parse_tree")
+                                        .join(loaded, "abstract_id", "left_semi"))
     sentences = ST.assign_ids(sentence_rows, ["abstract_id", "sentence_num"]).select(
         "id", "abstract_id", "sentence_num", "sentence", "parse_tree")
     relations = relations_of(sentence_rows.select("abstract_id", "sentence_num", "sentence", "parse_tree"),
@@ -107,9 +159,9 @@ def relational_layout(spark: SparkSession, base_dir: str, run_date: dt.date | No
     relations = ST.assign_ids(relations, ["abstract_id", "sentence_num", "relation_num"]).select(
         "id", "abstract_id", "sentence_id", "subject", "predicate", "object", "extract_date")
     return {
-        "terms": ST.assign_ids(term_rows, ["term"]).select("id", "term", "search", "date_added"),
-        "abstracts": read_table(spark, base_dir, "stored_abstracts"),
-        "terms_abstracts": ST.export_layout_links(read_table(spark, base_dir, "stored_links")),
+        "terms": term_ids.select("id", "term", "search", "date_added"),
+        "abstracts": abstracts,
+        "terms_abstracts": ST.export_layout_links(links),
         "sentences": sentences,
         "relations": relations,
     }
@@ -247,7 +299,8 @@ def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, le
     needed = ["record_id", "source_file", "fetched_at", "status", "pmid", "journal_title", "journal_vol",
               "journal_issue", "title", "abstract", "authors", "pub_date"]
     parsed = SA.parse_records(records).select(*needed).checkpoint(eager=True)
-    added = {"quarantine": _append_new(spark, store_dir, "quarantine", SA.malformed_records(parsed))}
+    added = {"terms": _append_new(spark, store_dir, "terms", terms)}
+    added["quarantine"] = _append_new(spark, store_dir, "quarantine", SA.malformed_records(parsed))
     firsts = A.first_records(parsed)
     stored = _read_store(spark, store_dir, "abstracts")
     new = _new_abstracts(firsts, stored, run_date)
@@ -272,6 +325,62 @@ def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, le
     return added
 
 
+KEY_CHANGE_OUTCOMES_SQL = """
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY old_id ORDER BY requested_at DESC, change_id DESC) AS pos
+  FROM key_changes WHERE table_name = 'abstracts'
+), d AS (
+  SELECT *, CASE
+      WHEN pos > 1 THEN 'superseded'
+      WHEN new_id IS NULL AND (old_id IN (SELECT abstract_id FROM sentence_trees)
+                               OR old_id IN (SELECT abstract_id FROM stored_relations)) THEN 'blocked'
+      WHEN new_id IS NULL THEN 'deleted'
+      WHEN new_id IN (SELECT id FROM stored_abstracts) THEN 'skipped' ELSE 'free' END AS state
+  FROM c
+), o AS (
+  SELECT change_id, old_id, CASE WHEN state <> 'free' THEN state
+      WHEN row_number() OVER (PARTITION BY state, new_id ORDER BY requested_at, change_id) = 1 THEN 'updated'
+      ELSE 'skipped' END AS outcome
+  FROM d
+)
+SELECT change_id, outcome,
+  CASE WHEN outcome IN ('updated', 'deleted') THEN (SELECT count(*) FROM stored_abstracts x WHERE x.id = o.old_id) ELSE 0 END AS abstracts,
+  CASE WHEN outcome IN ('updated', 'deleted') THEN (SELECT count(*) FROM stored_links x WHERE x.abstract_id = o.old_id) ELSE 0 END AS links,
+  CASE WHEN outcome IN ('updated', 'deleted') THEN (SELECT count(*) FROM sentence_trees x WHERE x.abstract_id = o.old_id) ELSE 0 END AS sentences,
+  CASE WHEN outcome IN ('updated', 'deleted') THEN (SELECT count(*) FROM stored_relations x WHERE x.abstract_id = o.old_id) ELSE 0 END AS relations
+FROM o
+"""
+
+STORE_REFERENCE_AUDIT_SQL = """
+WITH r AS (
+  SELECT 'terms_abstracts.term_id' AS reference, term_id AS parent_id, NULL::INT AS sentence_num FROM stored_links
+  WHERE term_id NOT IN (SELECT term_id FROM terms)
+  UNION ALL SELECT 'terms_abstracts.abstract_id', abstract_id, NULL FROM stored_links
+  WHERE abstract_id NOT IN (SELECT id FROM stored_abstracts)
+  UNION ALL SELECT 'sentences.abstract_id', abstract_id, NULL FROM sentence_trees
+  WHERE abstract_id NOT IN (SELECT id FROM stored_abstracts)
+  UNION ALL SELECT 'relations.abstract_id', abstract_id, NULL FROM stored_relations
+  WHERE abstract_id NOT IN (SELECT id FROM stored_abstracts)
+  UNION ALL SELECT 'relations.sentence_id', abstract_id, sentence_num FROM stored_relations
+  WHERE (abstract_id, sentence_num) NOT IN (SELECT (abstract_id, sentence_num) FROM sentence_trees)
+)
+SELECT reference, parent_id, sentence_num, count(*) AS "rows" FROM r GROUP BY ALL
+"""
+
+STORE_RELATIONS_EXPORT_SQL = """
+WITH s AS (
+  SELECT abstract_id, sentence_num, row_number() OVER (ORDER BY abstract_id, sentence_num) AS sentence_id
+  FROM (SELECT DISTINCT abstract_id, sentence_num FROM sentence_trees)
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY abstract_id, sentence_num, relation_num ORDER BY relation_id) AS copy
+  FROM stored_relations
+)
+SELECT row_number() OVER (ORDER BY r.abstract_id, r.sentence_num, relation_num) AS id, r.abstract_id, sentence_id,
+       subject, predicate, object, extract_date
+FROM r JOIN s ON r.abstract_id = s.abstract_id AND r.sentence_num = s.sentence_num
+WHERE copy = 1 AND r.abstract_id IN (SELECT id FROM stored_abstracts)
+"""
+
 DEDUPE_LINKS_SQL = """
 SELECT term_id, abstract_id, min(link_id) AS link_id, count(*) AS copies
 FROM stored_links WHERE term_id IS NOT NULL AND abstract_id IS NOT NULL

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from factloom.operators import extract
 from factloom.operators import text as T
 from factloom.operators.trees import SENTENCE_KEY
+from factloom.plans import extraction
 from factloom.sources.tables import read_table
 
 
@@ -78,3 +79,8 @@ def extract_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_triples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-argument relations of the text route as subject, predicate, object rows."""
     return extract.binary_triples(extract_from_text(spark, base_dir))
+
+
+def text_route_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sentence with a tree, how far the text route finds the triples of the tree route."""
+    return extract.route_agreement(extraction.extract_from_trees(spark, base_dir), extract_from_text(spark, base_dir))

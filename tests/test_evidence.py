@@ -26,6 +26,7 @@ CASES = [
     (P.graph_edge_weights, P.GRAPH_EDGE_WEIGHTS_SQL),
     (P.entity_degree, P.ENTITY_DEGREE_SQL),
     (P.evidence_csv, P.EVIDENCE_CSV_SQL),
+    (P.indirect_links, P.INDIRECT_LINKS_SQL),
 ]
 
 

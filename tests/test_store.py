@@ -15,6 +15,9 @@ CASES = [
     (P.blocked_deletes, P.BLOCKED_DELETES_SQL),
     (P.assign_sentence_ids, P.ASSIGN_SENTENCE_IDS_SQL),
     (P.apply_key_changes, P.APPLY_KEY_CHANGES_SQL),
+    (P.key_change_outcomes, P.KEY_CHANGE_OUTCOMES_SQL),
+    (P.store_reference_audit, P.STORE_REFERENCE_AUDIT_SQL),
+    (P.store_relations_export, P.STORE_RELATIONS_EXPORT_SQL),
 ]
 
 
@@ -139,7 +142,49 @@ def test_relational_layout(spark, root, folder):
     sentences = {(r.abstract_id, r.sentence_num): r.id for r in layout["sentences"].collect()}
     for r in layout["relations"].collect():
         assert r.sentence_id in sentences.values()
+    articles = {r.id for r in layout["abstracts"].select("id").collect()}
+    assert {abstract_id for abstract_id, _ in sentences} <= articles
+    # Every exported link names a term text that the store links to the article, and none is lost.
+    names = {r.id: r.term for r in layout["terms"].collect()}
+    stored_names = {r.term_id: r.term for r in read_table(spark, base, "terms").collect()}
+    stored = {(stored_names[r.term_id], r.abstract_id) for r in read_table(spark, base, "stored_links").collect()
+              if r.term_id in stored_names and r.abstract_id in articles}
+    assert {(names[r.term_id], r.abstract_id) for r in layout["terms_abstracts"].collect()} == stored
     assert layout["terms"].count() == read_table(spark, base, "terms").select("term").distinct().count()
     report = P.store_width_report(spark, base).collect()
     sentences_too_long = layout["sentences"].where(P.F.length("sentence") > 2000).count()
     assert sum(1 for r in report if r.table == "sentences") == sentences_too_long
+
+
+def test_key_changes_reach_all_tables(spark, tmp_path):
+    # Made-up store: article 10 moves to 12, article 30 is deleted, article 20 still has a sentence.
+    tables = {
+        "stored_abstracts": ([(10, "a"), (20, "b"), (30, "c")], "id bigint, title string"),
+        "stored_links": ([(1, 10), (2, 30), (3, None)], "link_id bigint, abstract_id bigint"),
+        "sentence_trees": ([(10, 0), (20, 0)], "abstract_id bigint, sentence_num int"),
+        "stored_relations": ([(5, 10), (6, 10)], "relation_id bigint, abstract_id bigint"),
+        "key_changes": ([(1, "abstracts", 10, 12, dt.datetime(2015, 1, 1)), (2, "abstracts", 30, None, dt.datetime(2015, 1, 1)),
+                         (3, "abstracts", 20, None, dt.datetime(2015, 1, 1))],
+                        "change_id bigint, table_name string, old_id bigint, new_id bigint, requested_at timestamp")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    base, out = str(tmp_path), str(tmp_path / "changed")
+    assert rows_of(P.key_change_outcomes(spark, base)) == [
+        (1, "updated", 1, 1, 1, 2), (2, "deleted", 1, 1, 0, 0), (3, "blocked", 0, 0, 0, 0)]
+    P.write_key_changes(spark, base, P.resolved_key_changes(spark, base), out)
+    changed = {name: rows_of(spark.read.parquet(f"{out}/{name}")) for name in P.CHANGED_TABLES}
+    assert changed == {"stored_abstracts": [(12, "a"), (20, "b")], "stored_links": [(1, 12), (2, None), (3, None)],
+                       "sentence_trees": [(12, 0), (20, 0)], "stored_relations": [(5, 12), (6, 12)]}
+
+
+def test_new_term_lines_are_added_once(spark, tmp_path):
+    # Made-up terms: a stored one with outer space, a repeat, a blank line, and another case.
+    store = str(tmp_path / "store")
+    spark.createDataFrame([(7, " aging ", True, None)], P.STORE_TABLES["terms"][0]).write.parquet(f"{store}/terms")
+    lines = spark.createDataFrame([(1, "leptin, human "), (2, "aging"), (3, " "), (4, "Aging"), (5, "leptin, human")],
+                                  "line_num bigint, term string")
+    day = dt.date(2015, 7, 1)
+    assert P.import_term_lines(spark, lines, store, day) == 2
+    assert P.import_term_lines(spark, lines, store, day) == 0
+    assert rows_of(spark.read.parquet(f"{store}/terms")) == [
+        (7, " aging ", True, None), (8, "leptin, human", True, day), (9, "Aging", True, day)]

@@ -87,3 +87,26 @@ def test_tree_tokens_and_lemmas(spark, lexicon):
                    ("VBD", "walked"), (".", ".")]
     lemmas = [r.lemma for r in TR.lemmatize_tokens(tokens, lexicon).orderBy("pos").collect()]
     assert lemmas == ["the", "man", "(", "monkey", ")", "walk", "."]
+
+
+def test_audit_holds_all_relations_and_failures(spark, root):
+    from factloom.plans import extraction
+    base = f"{root}/odd"
+    audit = extraction.extraction_audit(spark, base)
+    found = extraction.extract_from_trees(spark, base)
+    key = ["abstract_id", "sentence_num"]
+    assert rows_of(audit.where("status = 'ok'").select(*key, "relation_num", "predicate", "args")) == \
+        rows_of(found.where("relation_num IS NOT NULL").select(*key, "relation_num", "predicate", "args"))
+    assert rows_of(audit.where("status <> 'ok'").select(*key, "status")) == rows_of(extraction.rejected_sentences(spark, base))
+
+
+def test_route_agreement(spark):
+    from factloom.operators.extract import route_agreement
+    # Made-up relations: sentence 0 agrees despite a repeat, 1 differs, 2 has none, 3 has no tree.
+    schema = "abstract_id bigint, sentence_num int, relation_num int, predicate string, args array<string>, status string"
+    trees = spark.createDataFrame([(1, 0, 0, "bind", ["a", "b"], "ok"), (1, 0, 1, "bind", ["a", "b"], "ok"),
+                                   (1, 1, 0, "bind", ["a", "c"], "ok"), (1, 2, None, None, None, "no_match"),
+                                   (1, 3, None, None, None, "missing")], schema)
+    text = spark.createDataFrame([(1, 0, 0, "bind", ["a", "b"], "ok"), (1, 1, 0, "bind", ["c", "a"], "ok"),
+                                  (1, 3, 0, "bind", ["a", "b"], "ok")], schema)
+    assert rows_of(route_agreement(trees, text)) == [(1, 0, 1, 1, 1, True), (1, 1, 1, 1, 0, False), (1, 2, 0, 0, 0, True)]
