@@ -54,10 +54,11 @@ def _buckets(words: np.ndarray) -> np.ndarray:
 def _run_sums(values: np.ndarray, picks: np.ndarray, first: np.ndarray, most: int) -> np.ndarray:
     """Sum of the picked rows of ``values`` in each run of ``picks``, of at most ``most`` picks."""
     sizes = np.diff(np.append(first, len(picks)))
-    out = values[picks[first]]
+    padded = np.concatenate([values, np.zeros((1, values.shape[1]), values.dtype)])  # short runs pick the last row
+    rows = np.append(picks.astype(np.int64), len(values))
+    out, more = padded[rows[first]], np.empty((len(first), values.shape[1]), values.dtype)
     for k in range(1, most):
-        longer = np.flatnonzero(sizes > k)
-        out[longer] += values[picks[first[longer] + k]]
+        out += np.take(padded, rows[np.where(sizes > k, first + k, len(picks))], 0, more, "clip")
     return out
 
 
@@ -178,17 +179,23 @@ class Items:
         hashed = _buckets(words)
         np.cumsum(_run_sums(space, hashed, cell, CELL_WORDS), 0, out=total[1:])
         last = np.searchsorted(text, text, "right")  # the end of each cell's text, in cells
+        holds = self.holds.ravel()
         for size, items in self.by_size.items():
-            end = np.minimum(np.arange(len(cell)) + size, last)
-            near = _unit((total[end] - total[:-1]).astype(np.float32)) @ self.places[items].T
-            c, i = np.nonzero(near >= CLOSE)
+            window = np.empty((len(cell), space.shape[1]), np.float32)
+            np.subtract(total[size:], total[:-size], window[:max(0, len(total) - size)], casting="same_kind")
+            cut = np.flatnonzero(np.arange(len(cell)) + size > last)  # windows that their text's end cuts short
+            window[cut] = total[last[cut]] - total[cut]
+            near = window @ self.places[items].T
+            near /= np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-9)[:, None]
+            c, i = np.divmod(np.flatnonzero(near >= CLOSE), len(items))
             # The words around each window; too few words of the item there can't hold enough of it in order.
             low = np.maximum(at[text[c]], cell[c] - CELL_WORDS)
             high = np.minimum(at[text[c] + 1], cell[c] + (size + 2) * CELL_WORDS)
-            common = np.zeros(len(c), np.int64)
-            for step in range((size + 3) * CELL_WORDS):
-                here = low + step
-                common += self.holds[items[i], hashed[np.minimum(here, len(words) - 1)]] & (here < high)
+            common = np.zeros(len(c), np.int32)
+            row, here = items[i] * BUCKETS, low.copy()
+            for _ in range((size + 3) * CELL_WORDS):
+                common += holds.take(row + hashed.take(here, mode="clip")) & (here < high)
+                here += 1
             likely = np.flatnonzero(common >= SHARED * self.lengths[items[i]])
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for k in likely.tolist():
