@@ -115,9 +115,10 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
               .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select(F.col("digest").alias("_digest"), "first"))
     # Ids and digests find the revisits; their payloads then stay behind.
+    # An id may occur with several payloads, so both find a page.
     refers = (rows.select("page_id", "digest").join(copies, F.col("digest") == F.col("_digest"))
-              .where("page_id > first").select(F.col("page_id").alias("_page"), "first").distinct())
-    records = (rows.join(refers, F.col("page_id") == F.col("_page"), "left")
+              .where("page_id > first OR page_id IS NULL").select(F.col("page_id").alias("_page"), "_digest", "first").distinct())
+    records = (rows.join(refers, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
                .select("page_id", "url", F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),
                        "size", "digest", "first"))
     fs, root = FileSystem.from_uri(folder)
