@@ -28,6 +28,8 @@ LATENT = 64  # directions that are kept
 EXTRA = 8  # further random directions, for accuracy
 PASSAGE_WORDS = 40
 CELL_WORDS = 4  # windows begin and end at multiples of this
+SHORT_WORDS = 30  # shorter items are also searched at every word, with windows of their own length
+SHORT_ITEMS = 64  # of them at a time
 CLOSE = 0.6  # cosine from which words are compared
 SHARED = 0.6  # of an item's words, in order, that a document must have
 VERBATIM = 0.9  # from here on, the answer isn't checked
@@ -167,6 +169,36 @@ class Items:
         sizes = np.maximum(1, np.round(1.25 ** np.round(np.log(np.maximum(cells, 1)) / np.log(1.25)))).astype(int)
         self.by_size = {int(s): np.flatnonzero(sizes == s) for s in np.unique(sizes)}
 
+        short = np.flatnonzero(self.lengths < SHORT_WORDS)
+        short = short[np.argsort(self.lengths[short], kind="stable")]
+        # The short items that hold each hashed word, as rows of a table for every few items.
+        self.short = [(part, np.ascontiguousarray(self.holds[part].T).view(np.uint8))
+                      for part in np.split(short, range(SHORT_ITEMS, len(short), SHORT_ITEMS)) if len(part)]
+
+    def _short_windows(self, hashed: np.ndarray, ends: np.ndarray, space: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """First words of windows close to short items, these items, and the cosines.
+
+        ``ends`` has the end of each word's text. Windows with too few of the item's words
+        can't hold enough of it in order, so only the others are placed in the latent space.
+        """
+        if not self.short:
+            return
+        total = np.zeros((len(hashed) + 1, space.shape[1]))
+        np.cumsum(space[hashed], 0, np.float64, out=total[1:])
+        for items, table in self.short:
+            held = np.zeros((len(hashed) + 1, len(items)), np.uint16)  # differences stay right when sums overflow
+            np.cumsum(table[hashed], 0, np.uint16, out=held[1:])
+            for size in np.unique(self.lengths[items]).tolist():
+                same = slice(*np.searchsorted(self.lengths[items], (size, size + 1)))
+                enough = held[size:, same] - held[:-size, same] >= SHARED * size
+                at, which = np.divmod(np.flatnonzero(enough), enough.shape[1])
+                inside = at + size <= ends[at]
+                at, which = at[inside], items[same][which[inside]]
+                window = total[at + size] - total[at]
+                near = np.einsum("ij,ij->i", window, self.places[which]) / np.maximum(np.linalg.norm(window, axis=1), 1e-9)
+                close = near >= CLOSE
+                yield at[close], which[close], near[close]
+
     def matches(self, texts: pa.Array, space: np.ndarray) -> Iterator[tuple[int, object, float, float]]:
         """Text, item id, cosine and share of the item's words for every item that a text holds."""
         words, at = plain_words(texts)
@@ -180,6 +212,18 @@ class Items:
         np.cumsum(_run_sums(space, hashed, cell, CELL_WORDS), 0, out=total[1:])
         last = np.searchsorted(text, text, "right")  # the end of each cell's text, in cells
         holds = self.holds.ravel()
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+
+        def compare(n: int, item: int, low: int, high: int, cosine: float) -> None:
+            passage, wanted, answer = words[low:high].tolist(), self.words[item], self.answers[item]
+            shared = common_subsequence(wanted, passage) / len(wanted)
+            if shared >= VERBATIM or shared >= SHARED and len(answer.intersection(passage)) >= ANSWER * len(answer):
+                best[n, item] = max(best.get((n, item), (0.0, 0.0)), (shared, cosine))
+
+        owner = np.repeat(np.arange(len(texts)), np.diff(at))
+        for starts, items, cosines in self._short_windows(hashed, at[owner + 1], space):
+            for k, item, cosine in zip(starts.tolist(), items.tolist(), cosines.tolist()):
+                compare(int(owner[k]), item, k, k + len(self.words[item]), cosine)
         for size, items in self.by_size.items():
             window = np.empty((len(cell), space.shape[1]), np.float32)
             np.subtract(total[size:], total[:-size], window[:max(0, len(total) - size)], casting="same_kind")
@@ -197,16 +241,10 @@ class Items:
                 common += holds.take(row + hashed.take(here, mode="clip")) & (here < high)
                 here += 1
             likely = np.flatnonzero(common >= SHARED * self.lengths[items[i]])
-            best: dict[tuple[int, int], tuple[float, float]] = {}
             for k in likely.tolist():
-                item, n = int(items[i[k]]), int(text[c[k]])
-                passage, wanted = words[low[k]:high[k]].tolist(), self.words[item]
-                shared = common_subsequence(wanted, passage) / len(wanted)
-                answer = self.answers[item]
-                if shared >= VERBATIM or shared >= SHARED and len(answer.intersection(passage)) >= ANSWER * len(answer):
-                    best[n, item] = max(best.get((n, item), (0.0, 0.0)), (shared, float(near[c[k], i[k]])))
-            for (n, item), (shared, cosine) in best.items():
-                yield n, self.ids[item], cosine, shared
+                compare(int(text[c[k]]), int(items[i[k]]), low[k], high[k], float(near[c[k], i[k]]))
+        for (n, item), (shared, cosine) in best.items():
+            yield n, self.ids[item], cosine, shared
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
