@@ -104,8 +104,8 @@ def fit_cutoffs(labelled: DataFrame, stratum: str = "lang", good: str = "quality
     ``labelled`` has the statistics of labelled documents, their stratum, and
     ``good`` (1 for documents to keep). With probability ``1 - level``, all cutoffs
     together reject at most the share ``risk`` of the good documents of any stratum.
-    A rule without a safe and useful cutoff is left out, so few labels or none mean
-    that documents are kept. Null labels are ignored; a null stratum counts as one.
+    A rule without a safe and useful cutoff is left out, so few labels, or none of one
+    kind, mean that documents are kept. Null labels are ignored; a null stratum counts as one.
     """
     counts = staged(
         labelled.where(F.col(good).isNotNull())
@@ -124,8 +124,9 @@ def fit_cutoffs(labelled: DataFrame, stratum: str = "lang", good: str = "quality
                   F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
              .withColumn("cutoff", F.explode(F.sequence(F.lit(1), F.lit(MOST))))
              .withColumn("errors", beyond(F.col("cutoff"), "good"))
-             .withColumn("gain", beyond(F.col("cutoff"), "bad") / F.col("all_bad")
-                         - COST * F.col("errors") / F.col("all_good")))
+             # Null, so without a cutoff, where a stratum has no bad or no good documents.
+             .withColumn("gain", F.try_divide(beyond(F.col("cutoff"), "bad"), F.col("all_bad"))
+                         - F.try_divide(COST * F.col("errors"), F.col("all_good"))))
     safe = tail_within(F.col("errors"), F.col("all_good"), risk / len(RULES), F.lit(level / len(RULES) / strata))
     return (tests.where((F.col("gain") > 0) & safe).groupBy("stratum", "rule")
             .agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff")))

@@ -34,13 +34,14 @@ HINTS = {"assign": r"(?i)(?:passw|secret|token|api_?key)", "access": "AKIA", "he
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = (*FORMS, "random")
 
-# Encoding -> pattern of the whole token, size of its alphabet, and the chance that two neighbouring
-# characters of a random token are of different kinds (lower case, capitals, digits, marks).
+# Encoding -> pattern of the whole token, and how many characters of each kind its alphabet has
+# (letters of one case, of the other, digits, marks).
 ENCODINGS = {
-    "hex": (r"[0-9a-f]+|[0-9A-F]+", 16, 0.47),
-    "base32": (r"[A-Z2-7]+", 32, 0.30),
-    "base36": (r"[a-z0-9]+|[A-Z0-9]+", 36, 0.40),
-    "base64": (r".+", 64, 0.63),
+    "hex": (r"[0-9a-f]+|[0-9A-F]+", (6, 0, 10, 0)),
+    "base32": (r"[A-Z2-7]+", (26, 0, 6, 0)),
+    "base36": (r"[a-z0-9]+|[A-Z0-9]+", (26, 0, 10, 0)),
+    "base62": (r"[A-Za-z0-9]+", (26, 26, 10, 0)),
+    "base64": (r".+", (26, 26, 10, 2)),
 }
 # Written text: chance that two of its letters are equal, that neighbours differ in kind, and that
 # kinds persist, as the correlation of neighbours.
@@ -75,7 +76,7 @@ def known_spans(text: Column) -> Column:
 def _equal_pairs(token: Column, symbols: Column) -> Column:
     """Pairs of equal characters in a token."""
     return F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, c: total + let(
-        F.length(token) - F.length(F.replace(token, c, F.lit(""))), lambda k: k * (k - 1) / 2.0))
+        (F.length(token) - F.length(F.replace(token, c, F.lit("")))).cast("double"), lambda k: k * (k - 1) / 2.0))
 
 
 def _serial_correlation(symbols: Column, n: Column) -> Column:
@@ -86,7 +87,7 @@ def _serial_correlation(symbols: Column, n: Column) -> Column:
     codes = F.transform(symbols, lambda c: F.ascii(c).cast("double"))
     from_mean = let(codes, lambda x: let(total(x) / n, lambda m: F.transform(x, lambda v: v - m)))
     return let(from_mean, lambda d: F.try_divide(
-        total(F.zip_with(F.slice(d, F.lit(1), n - 1), F.slice(d, F.lit(2), n - 1), lambda a, b: a * b)),
+        total(F.zip_with(F.slice(d, F.lit(1), F.size(d) - 1), F.slice(d, F.lit(2), F.size(d) - 1), lambda a, b: a * b)),
         total(F.transform(d, lambda v: v * v))))
 
 
@@ -117,13 +118,16 @@ def random_candidates(text: Column) -> Column:
     """Long tokens with ``start, end, band`` (of length) and ``weight`` (-log10 of the probability x 10)."""
     def encoding(token: Column) -> Column:
         out = F.lit(None)
-        for pattern, alphabet, change in reversed(ENCODINGS.values()):
+        for pattern, kinds in reversed(ENCODINGS.values()):
+            alphabet = sum(kinds)
+            # The chance that two neighbouring characters of a random token are of different kinds.
+            change = 1 - sum(k * k for k in kinds) / alphabet ** 2
             out = F.when(token.rlike(f"^(?:{pattern})$"), F.struct(
                 F.lit(alphabet).alias("alphabet"), F.lit(change).alias("change"))).otherwise(out)
         return out
 
     def measured(m: Column) -> Column:
-        token, n = m["found"], m["end"] - m["start"]
+        token, n = m["found"], (m["end"] - m["start"]).cast("double")  # products of lengths pass integers
         kinds = F.regexp_replace(token, "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+", "x")
         return let(encoding(token), lambda e: let(F.split(token, ""), lambda symbols: F.struct(
             n.alias("n"), e["alphabet"].alias("alphabet"), e["change"].alias("change"),
