@@ -62,7 +62,7 @@ def _mark(xml: Column, tag: str, start: str, end: str) -> Column:
     attrs = r"""(?:\s+[\w:.-]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*"""  # values may hold ">"
     xml = F.regexp_replace(xml, rf"<{tag}({attrs})/>", rf"<{tag}$1></{tag}>")
     xml = F.regexp_replace(xml, rf"(<{tag}{attrs}>)", "$1" + start)
-    return F.replace(xml, F.lit(f"</{tag}>"), F.lit(end + f"</{tag}>"))
+    return F.regexp_replace(xml, rf"(</{tag}\s*>)", end + "$1")
 
 
 def marked_text(xml: Column) -> Column:

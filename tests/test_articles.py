@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 import pytest
 
 from factloom.plans import articles as P
+from factloom.sources import articles as SA
 from factloom.sources.tables import read_table
 from tests.conftest import rows_of
 
@@ -229,6 +230,15 @@ def test_split_sentences(spark, root, by_hand, folder):
     assert not bad, bad[:2]
 
 
+def test_closing_tags_may_hold_spaces(spark):
+    xml = ("<PubmedArticle><MedlineCitation><PMID>7</PMID><Article><ArticleTitle>A <i>b</i></ArticleTitle >"
+           "<Abstract><AbstractText>One.</AbstractText ><AbstractText>Two.</AbstractText\n></Abstract ></Article>"
+           "</MedlineCitation></PubmedArticle>")
+    row = spark.createDataFrame([(1, "f", None, xml)], "record_id long, source_file string, fetched_at timestamp, xml string")
+    got = SA.parse_records(row).first()
+    assert (got.status, got.title, got.abstract, got.passage) == ("ok", "A b", "One. Two.", "One. Two.")
+
+
 def test_split_rules(spark):
     from factloom.operators.articles import split_text
     # Made-up abstract text exercising each sentence-end rule.
