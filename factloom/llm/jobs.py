@@ -11,14 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm import bpe, decontaminate, licences, quality_model, quality_rules, repeats, secrets, simhash, warc
+from factloom.llm import (bpe, decontaminate, licences, quality_model, quality_rules, repeats, secrets, simhash,
+                          source_divergence, token_counts, warc)
 from factloom.session import scratch_dir
 from factloom.sources.tables import read_table
 
 
-def vocabulary_path() -> str:
-    """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,3 +86,15 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def classify_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence paragraphs of all documents with the family that the trained classifier gives them."""
     return licences.scan_licences(read_table(spark, base_dir, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it has more than 512 tokens."""
+    return token_counts.count_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"),
+                                     vocabulary_path("byte_bpe_50k.json"))\
+        .select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def audit_document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that mark each source."""
+    return source_divergence.audit_sources(read_table(spark, base_dir, "documents"))
