@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.functions.text import spell_start
-from factloom.session import checkpoint_dir
+from factloom.functions.text import spell_start, strip_space
+from factloom.operators.joins import small_side
+from factloom.session import checkpoint_dir, scratch_dir, staged
 
 
 def entity_mentions(evidence: DataFrame) -> DataFrame:
@@ -58,12 +60,38 @@ def entity_degree(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                             for c in ("out_edges", "in_edges", "neighbours")]))
 
 
+HUB_LINKS = 1000  # links of one label, in or out, that are joined in one cell
+
+
+def _paths_of_two(links: DataFrame, most: int = HUB_LINKS) -> DataFrame:
+    """Every ``source, target`` that two links ``src, dst`` join, once for each label between them.
+
+    A label with many links both ways has a path for each pair of them. Its links are
+    dealt to the rows and columns of a grid of cells, so each cell, and not the label, is
+    what one task joins.
+    """
+    into = links.groupBy(F.col("dst").alias("middle")).agg(F.count(F.lit(1)).alias("n_in"))
+    out = links.groupBy(F.col("src").alias("middle")).agg(F.count(F.lit(1)).alias("n_out"))
+    hubs = into.join(out, "middle").where((F.col("n_in") > most) | (F.col("n_out") > most)).select(
+        "middle", F.ceil(F.col("n_in") / most).alias("rows"), F.ceil(F.col("n_out") / most).alias("columns"))
+    hubs = small_side(staged(hubs, "hubs"))
+
+    def dealt(side: DataFrame, end: str, own: str, other: str) -> DataFrame:
+        """One end's links: each in one row (or column) of the grid, copied to all cells of it."""
+        one = F.lit(1).cast("bigint")
+        return (side.join(hubs, "middle", "left")
+                .withColumn(own, F.pmod(F.xxhash64(end), F.coalesce(own, one)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, one) - 1))))
+
+    return dealt(links.select(F.col("src").alias("source"), F.col("dst").alias("middle")), "source", "rows", "columns").join(
+        dealt(links.select(F.col("src").alias("middle"), F.col("dst").alias("target")), "target", "columns", "rows"),
+        ["middle", "rows", "columns"]).select("source", "target")
+
+
 def indirect_links(edges: DataFrame) -> DataFrame:
     """Pairs ``source, target`` without a link in either direction, joined ``via`` so many third labels."""
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    pairs = (links.select(F.col("src").alias("source"), F.col("dst").alias("middle"))
-             .join(links.select(F.col("src").alias("middle"), F.col("dst").alias("target")), "middle")
-             .where(F.col("source") != F.col("target"))
+    links = staged(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "links")
+    pairs = (_paths_of_two(links).where(F.col("source") != F.col("target"))
              .groupBy("source", "target").agg(F.count(F.lit(1)).alias("via")))
     direct = links.toDF("source", "target").unionByName(links.toDF("target", "source"))
     return pairs.join(direct, ["source", "target"], "left_anti")
@@ -114,6 +142,80 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     return comp.join(sizes, "component").select("id", "component", "size")
 
 
+STEPS = 12  # so many that short loops come round
+
+
+def entity_importance(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, error: float = 4e-4) -> DataFrame:
+    """How often a random walker is at each node: ``id, score``, with scores that sum to 1.
+
+    The walker follows one of a node's outgoing links with probability ``follow``, each
+    link equally likely, and otherwise jumps to any node; without outgoing links it always
+    jumps. As all jumps go everywhere alike, scores are in proportion to the expected
+    visits between two jumps: one for a jump to the node itself, and what arrives by 1, 2,
+    3 ... links. These terms are added up until a bound on all further ones, taken from how
+    fast the last ones fell, is below ``error`` of every node's sum.
+    """
+    links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("all"))
+    # Kept by source, so that each step moves only the nodes' numbers.
+    links = staged(links.join(out, "src").select("src", "dst", (follow * F.col("n") / F.col("all")).alias("share")), "link-shares") \
+        .repartition("src").persist(StorageLevel.DISK_ONLY)
+    none = F.lit(0.0)
+    state = nodes.select("id", F.lit(1.0).alias("visits"), F.lit(1.0).alias("last"), none.alias("got"), none.alias("before"))
+    while True:
+        for step in range(1, STEPS + 1):
+            arrived = (state.where("last > 0").join(links, F.col("id") == F.col("src"))
+                       .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("last") * F.col("share")).alias("now")))
+            now = F.coalesce("now", none)
+            state = state.join(arrived, "id", "left").select(
+                "id", (F.col("visits") + now).alias("visits"), now.alias("last"), (F.col("got") + now).alias("got"), "before")
+            if step % 4 == 0:  # keeps plans short
+                state = staged(state, "visits")
+        fell, rest, walkers = state.agg(F.max(F.when(F.col("got") > 0, F.coalesce(F.try_divide("got", "before"), F.lit(1.0)))),
+                                        F.max(F.col("got") / F.col("visits")), F.sum("last")).first()
+        if not walkers or walkers * follow / (1 - follow) <= error or fell < 1 and rest * fell / (1 - fell) <= error:
+            break
+        state = state.select("id", "visits", "last", none.alias("got"), F.col("got").alias("before"))
+    links.unpersist()
+    total = state.agg(F.sum("visits").alias("total"))
+    return state.crossJoin(F.broadcast(total)).select("id", (F.col("visits") / F.col("total")).alias("score"))
+
+
+def distance_to_terms(nodes: DataFrame, edges: DataFrame, terms: DataFrame) -> DataFrame:
+    """Steps from each node to the nearest search term, and that term: ``id, distance, nearest``.
+
+    A node is a start if an enabled term has its label, without regard to case and outer
+    space. Links count in both directions. Each round takes one step from the nodes that
+    the last one reached; a neighbour of theirs is new unless one of the last two rounds
+    had it. Nodes that no start reaches have null for both.
+    """
+    def label(text: Column) -> Column:
+        return F.lower(strip_space(text))
+
+    spark = nodes.sparkSession
+    wanted = terms.where("search").select(label(F.col("term")).alias("label")).where("label <> ''").distinct()
+    ways = staged(edges.where(F.col("src") != F.col("dst")).select(F.explode(F.array(
+        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("w"))
+        .select("w.*").distinct(), "neighbours")
+    folder = scratch_dir(spark, "distances")
+
+    def reached(found: DataFrame, distance: int) -> DataFrame:
+        path = f"{folder}/distance={distance}"
+        found.write.parquet(path)
+        return spark.read.schema("id string, nearest string").parquet(path)
+
+    last = reached(nodes.select("id", label(F.col("id")).alias("label")).join(small_side(wanted), "label", "left_semi")
+                   .select("id", F.col("id").alias("nearest")), 0)
+    before, distance = last.where("false"), 0
+    while not last.isEmpty():
+        distance += 1
+        new = (last.join(ways, F.col("id") == F.col("src")).groupBy(F.col("dst").alias("id")).agg(F.min("nearest").alias("nearest"))
+               .join(last.unionByName(before).select("id"), "id", "left_anti"))
+        before, last = last, reached(new, distance)
+    found = spark.read.schema("id string, nearest string, distance int").parquet(folder)
+    return nodes.select("id").join(found, "id", "left").select("id", "distance", "nearest")
+
+
 def _xml_escape(c: Column) -> Column:
     for raw, esc in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
         c = F.replace(c, F.lit(raw), F.lit(esc))

@@ -81,6 +81,23 @@ def entity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.connected_components(spark, G.graph_nodes(ev), G.graph_edges(ev))
 
 
+def entity_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each entity of the evidence graph is."""
+    ev = _evidence(spark, base_dir)
+    return G.entity_importance(G.graph_nodes(ev), G.graph_edges(ev))
+
+
+def distance_to_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each entity lies from the search terms, and which of them is nearest."""
+    ev = _evidence(spark, base_dir)
+    return G.distance_to_terms(G.graph_nodes(ev), G.graph_edges(ev), read_table(spark, base_dir, "terms"))
+
+
+def conflicting_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of entities on which articles contradict each other."""
+    return E.conflicting_evidence(_evidence(spark, base_dir))
+
+
 def evidence_gexf(spark: SparkSession, base_dir: str) -> DataFrame:
     """The evidence graph as GEXF document lines with their order: section, key, line.
 
@@ -207,3 +224,14 @@ WHERE a.src <> b.dst AND NOT EXISTS (
   SELECT 1 FROM l WHERE (l.src = a.src AND l.dst = b.dst) OR (l.src = b.dst AND l.dst = a.src))
 GROUP BY a.src, b.dst
 """
+
+_EFFECTS_SQL = f"""
+SELECT subject, obj, pmid, predicate IN {E.RAISING} AS up FROM ({PARSE_EVIDENCE_LINES_SQL}) e
+WHERE predicate IN {E.RAISING + E.LOWERING}
+"""
+
+CONFLICTING_EVIDENCE_SQL = f"""
+SELECT subject, obj, count(DISTINCT pmid) FILTER (up) AS raising_articles, count(DISTINCT pmid) FILTER (NOT up) AS lowering_articles
+FROM ({_EFFECTS_SQL}) x GROUP BY ALL
+HAVING count(*) FILTER (up) > 0 AND count(*) FILTER (NOT up) > 0 AND count(DISTINCT pmid) > 1
+"""
