@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from factloom.operators import articles as A
 from factloom.operators import hits as H
+from factloom.operators import learned as LE
 from factloom.operators.joins import small_side
 from factloom.operators.terms import active_terms
+from factloom.session import staged
 from factloom.sources import articles as SA
 from factloom.sources.tables import read_table
 
@@ -73,6 +75,20 @@ def split_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.split_sentences(first_records(spark, base_dir, ["abstract"]))
 
 
+def learn_sentence_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentences of each article's abstract, with abbreviations learnt from all abstracts."""
+    texts = staged(first_records(spark, base_dir, ["abstract"]).select("pmid", "abstract").where("abstract <> ''"), "abstracts")
+    return LE.split_at_learned_ends(texts, "pmid", "abstract", LE.learn_abbreviations(texts, "abstract"))
+
+
+def lemmatize_unknown_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lemma of every word in titles and abstracts, by rules learnt from the word table where it lacks the word."""
+    lexicon = read_table(spark, base_dir, "lexicon")
+    text = F.concat_ws(" ", "title", "abstract")
+    words = first_records(spark, base_dir, ["title", "abstract"]).select(F.explode(A.search_tokens(text)).alias("word"))
+    return LE.guess_lemmas(words.unionByName(lexicon.select("word")), lexicon)
+
+
 def attach_parses(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.attach_parses(split_sentences(spark, base_dir), read_table(spark, base_dir, "sentence_trees"))
 

@@ -30,7 +30,7 @@ STORE_TABLES = {"terms": ("term_id bigint, term string, search boolean, date_add
                 "terms_abstracts": (LINKS_SCHEMA, ["term_id", "abstract_id"]),
                 "sentences": (SENTENCES_SCHEMA, ["abstract_id", "sentence_num"]),
                 "relations": (RELATIONS_SCHEMA, ["abstract_id", "sentence_num", "relation_num"]),
-                "quarantine": ("record_id bigint, source_file string, reason string", ["record_id"]),
+                "quarantine": ("source_file string, record_id bigint, reason string", ["source_file", "record_id"]),
                 "loads": ("id bigint, load_id string", ["id"]),
                 "completed": ("load_id string", ["load_id"])}
 

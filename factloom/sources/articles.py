@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from factloom.functions.text import date_from_parts, epoch_millis
 from factloom.sources.tables import spread
@@ -35,19 +36,27 @@ SECTION_MARK = "\ue000"
 def read_article_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``<PubmedArticle>`` element of downloaded fetch files.
 
-    Files are read as text split on the closing tag, so a file of any size is cut
-    into records by the scan itself; the prolog and the set's tags are dropped.
-    ``fetched_at`` is the file's modification time, so rereading gives the same rows.
+    ``record_id`` is the record's place in its file, from 0, so with ``source_file`` it names
+    the same record in every load. Files are read as text split where a record starts, so a
+    file of any size is cut into records by the scan itself, and one that was cut off ends
+    where the next starts. Text outside records is dropped. ``fetched_at`` is the file's
+    modification time, so rereading gives the same rows.
     """
-    raw = spark.read.option("lineSep", "</PubmedArticle>").text(path).select(
-        "value", F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"))
-    # The element's own tag, not the enclosing <PubmedArticleSet>.
-    start = F.regexp_instr(F.col("value"), F.lit(r"<PubmedArticle[\s>]"))
-    record = F.concat(F.substring(F.col("value"), start, 1 << 30), F.lit("</PubmedArticle>"))
-    return (raw.where(start > 0)
-            .select(F.monotonically_increasing_id().alias("record_id"), "source_file", "fetched_at",
-                    record.alias("xml")))
+    start, end = "<PubmedArticle>", "</PubmedArticle>"
+    raw = spark.read.option("lineSep", start).text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
+    # Large files are read in blocks: a record's place is that in its block, after all blocks before.
+    blocks = raw.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # What stands before the first record counts as place -1.
+    place = F.col("_before") + F.col("_row") - F.col("_first") - 1
+    length = F.instr("value", end)
+    body = F.when(length > 0, F.substring(F.col("value"), F.lit(1), length + len(end) - 1)).otherwise(F.col("value"))
+    return (raw.join(blocks, ["_file", "_block"]).where(place >= 0)
+            .select(place.alias("record_id"), "source_file", "fetched_at", F.concat(F.lit(start), body).alias("xml")))
 
 
 # Private-use marks placed around the title, the abstract block and each abstract
