@@ -158,16 +158,17 @@ class _Chunk:
     def __init__(self, row: dict[str, pa.Scalar]):
         self.lang = row["lang"].as_py()
         self.terms, self.documents = row["terms"].as_py(), row["documents"].as_py()
-        self.names, self.sources, self.counts = row["names"], row["sources"].values, row["counts"].values
+        self.names = row["names"].as_py()
+        self.sources, self.counts = row["sources"].values.to_numpy(), row["counts"].values.to_numpy()
         self.ends = np.cumsum(row["sizes"].values.to_numpy())
-        self.place = 0
+        self.place, self.size = 0, len(self.terms)
 
     def add_to(self, totals: dict[str, int], place: int) -> None:
         """Add the occurrences of a term by source."""
-        first = int(self.ends[place - 1]) if place else 0
-        for source, count in zip(self.sources[first:int(self.ends[place])], self.counts[first:int(self.ends[place])]):
-            name = self.names[source.as_py()].as_py()
-            totals[name] = totals.get(name, 0) + count.as_py()
+        own = slice(self.ends[place - 1] if place else 0, self.ends[place])
+        for source, count in zip(self.sources[own].tolist(), self.counts[own].tolist()):
+            name = self.names[source]
+            totals[name] = totals.get(name, 0) + count
 
 
 def merge_runs(runs: DataFrame, shards: int, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -175,23 +176,26 @@ def merge_runs(runs: DataFrame, shards: int, least: int = LEAST_DOCUMENTS) -> Da
     names = [c.split(" ")[0] for c in RUN.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heap: list[tuple] = []  # language and term that an open chunk has come to, its number, the chunk
+        heap: list[tuple] = []  # the term that an open chunk has come to, its number, the chunk
         found: list[tuple] = []
 
-        def merge_until(border: tuple | None) -> None:
+        def merge_until(border: bytes | None) -> None:
             """Merge all terms before ``border``, or all that are left."""
-            while heap and (border is None or heap[0][:3] < border):
-                shard, lang, term = heap[0][:3]
+            while heap and (border is None or heap[0][0] < border):
+                term, number, chunk = heap[0]
                 parts, documents = [], 0
-                while heap and heap[0][:3] == (shard, lang, term):
-                    chunk = heap[0][4]
-                    parts.append((chunk, chunk.place))
-                    documents += chunk.documents[chunk.place]
-                    chunk.place += 1
-                    if chunk.place < len(chunk.terms):
-                        heapq.heapreplace(heap, (shard, lang, chunk.terms[chunk.place], heap[0][3], chunk))
+                while True:
+                    place = chunk.place
+                    parts.append((chunk, place))
+                    documents += chunk.documents[place]
+                    chunk.place = place = place + 1
+                    if place < chunk.size:
+                        heapq.heapreplace(heap, (chunk.terms[place], number, chunk))
                     else:
                         heapq.heappop(heap)
+                    if not heap or heap[0][0] != term:
+                        break
+                    _, number, chunk = heap[0]
                 if documents >= least:
                     totals: dict[str, int] = {}
                     for chunk, place in parts:
@@ -204,19 +208,20 @@ def merge_runs(runs: DataFrame, shards: int, least: int = LEAST_DOCUMENTS) -> Da
             kinds = pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "term", "sources", "counts"])
 
-        number = 0
+        number, current = 0, None
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk = _Chunk({name: batch[name][i] for name in names})
-                key = batch["shard"][i].as_py(), chunk.lang.encode(), chunk.terms[0]
-                merge_until(key)
-                heapq.heappush(heap, (*key, number, chunk))
+                table = batch["shard"][i].as_py(), chunk.lang
+                merge_until(chunk.terms[0] if table == current else None)
+                current = table
+                heapq.heappush(heap, (chunk.terms[0], number, chunk))
                 number += 1
             yield rows()
         merge_until(None)
         yield rows()
 
-    return (runs.repartition(shards, "shard").sortWithinPartitions("shard", "lang", "first")
+    return (runs.repartitionById(shards, "shard").sortWithinPartitions("shard", "lang", "first")
             .mapInArrow(run, "lang string, term string, sources array<string>, counts array<bigint>"))
 
 
@@ -251,17 +256,32 @@ def _share_tables(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def pair_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What terms change in the distance of two sources, against terms that both lack."""
+    """What terms change in the distance of two sources, against terms that both lack.
+
+    A task adds its terms up first and sends one row for each pair of a language's sources.
+    """
+    changes: dict[str, tuple[pa.Array, np.ndarray]] = {}
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for lang, (names, change) in changes.items():
+            a, b = np.triu_indices(len(change), 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([lang] * len(a), pa.string()), names.take(pa.array(a)), names.take(pa.array(b)),
+                pa.array((change + change.T)[a, b])], ["lang", "source", "item", "value"])
+        changes.clear()
+
     for batch in batches:
         for lang, names, _, has, share in _share_tables(batch):
             missing, share, has = share[-1, :-1], share[:-1, :-1], has[:, :-1]
+            total = changes.setdefault(lang, (names, np.zeros((len(missing), len(missing)), np.int64)))[1]
             for i in range(len(missing)):
                 own = np.flatnonzero(has[:, i])
                 change = np.abs(share[own, i, None] - share[own]) - np.abs(missing[i] - missing)
                 change[:, :i][has[own, :i]] = 0  # counted already, for the other source
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(missing), pa.string()), pa.array([names[i].as_py()] * len(missing), pa.string()),
-                    names[:len(missing)], pa.array(change.sum(0))], ["lang", "source", "item", "value"])
+                total[i] += change.sum(0)
+            if sum(change.size for _, change in changes.values()) > MATRIX:
+                yield from rows()
+    yield from rows()
 
 
 def term_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,7 +319,9 @@ def audit_sources(documents: DataFrame, least: int = LEAST_DOCUMENTS, shown: int
                                          F.sum("n").alias("n"), F.first("kept").alias("kept"))
               .select("lang", F.col("s.source").alias("names"), F.transform(
                   F.concat("s.n", F.array("n")), lambda n: n + PRIOR * F.col("kept")).alias("totals")))
-    measured = terms.join(F.broadcast(totals) if is_small(groups) else totals, "lang")
+    # As many tasks as cores: each sends a row for every pair of sources.
+    measured = terms.join(F.broadcast(totals) if is_small(groups) else totals, "lang").coalesce(
+        terms.sparkSession.sparkContext.defaultParallelism)
     row = "lang string, source string, item string, value bigint"
 
     changes = measured.mapInArrow(pair_changes, row)
