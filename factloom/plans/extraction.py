@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.operators import extract, trees
+from factloom.operators import extract, tagger, text, trees
 from factloom.session import staged
 from factloom.sources.tables import read_table, spread
 
@@ -24,6 +24,28 @@ def tree_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return trees.tree_tokens(_sentence_trees(spark, base_dir))
 
 
+def train_tagger(spark: SparkSession, base_dir: str, groups: int = 5) -> DataFrame:
+    """Tags of all tree leaves, each predicted by a tagger that learnt from the articles of the other groups.
+
+    Articles form groups by the remainder of their id, so comparing ``predicted`` with
+    ``tag`` tells how well unseen articles are tagged.
+    """
+    leaves = staged(tree_tokens(spark, base_dir).withColumn("tagger", F.pmod("abstract_id", F.lit(groups)).cast("int")), "leaves")
+    others = F.filter(F.sequence(F.lit(0), F.lit(groups - 1)), lambda g: g != F.col("tagger"))
+    taggers = tagger.train_taggers(leaves.withColumn("tagger", F.explode(others)))
+    key = [*trees.SENTENCE_KEY, "pos"]
+    return (leaves.join(tagger.tag_sentences(leaves.drop("tag"), taggers).select(*key, "predicted"), key)
+            .select(*key, "token", "tag", "predicted"))
+
+
+def tag_unparsed_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens and tags of the stored sentences without a readable tree, by a tagger that learnt from all trees."""
+    taggers = tagger.train_taggers(tree_tokens(spark, base_dir).withColumn("tagger", F.lit(0)))
+    sentences = malformed_trees(spark, base_dir).select(*trees.SENTENCE_KEY, "sentence")
+    tokens = text.tokenize(sentences).where("token IS NOT NULL").withColumn("tagger", F.lit(0))
+    return staged(tagger.tag_sentences(tokens, taggers).drop("tagger").withColumnRenamed("predicted", "tag"), "tags")
+
+
 def lemmatize_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lemma of each tree leaf from the word table."""
     tokens = trees.tree_tokens(_sentence_trees(spark, base_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from factloom.operators import extract as X
 from factloom.operators import store as ST
 from factloom.operators import terms as TM
 from factloom.operators import trees as TR
+from factloom.operators import word_index as WI
+from factloom.operators.joins import small_side
+from factloom.operators.ranking import rank_within
 from factloom.sources import articles as SA
 from factloom.session import checkpoint_dir, scratch_dir, staged
 from factloom.sources.tables import read_table, spread
@@ -32,7 +36,13 @@ STORE_TABLES = {"terms": ("term_id bigint, term string, search boolean, date_add
                 "relations": (RELATIONS_SCHEMA, ["abstract_id", "sentence_num", "relation_num"]),
                 "quarantine": ("source_file string, record_id bigint, reason string", ["source_file", "record_id"]),
                 "loads": ("id bigint, load_id string", ["id"]),
-                "completed": ("load_id string", ["load_id"])}
+                "completed": ("load_id string", ["load_id"]),
+                "bad_records": ("source_file string, record_num bigint, reason string, xml string", ["source_file", "record_num"]),
+                "links": ("term_id bigint, abstract_id bigint, link_id bigint", ["term_id", "abstract_id"]),
+                "word_index": ("word string, abstract_id bigint, positions array<int>, segment string", ["word", "abstract_id"]),
+                "indexed": ("abstract_id bigint, segment string", ["abstract_id"]),
+                "searched": ("term_id bigint, term string, segment string", ["term_id", "term", "segment"]),
+                "segments": ("segment string", ["segment"])}
 
 # Tables that hold article ids, and the column that does.
 CHANGED_TABLES = {"stored_abstracts": "id", "stored_links": "abstract_id", "sentence_trees": "abstract_id",
@@ -283,6 +293,98 @@ def _append_new(spark: SparkSession, store_dir: str, name: str, rows: DataFrame)
     return n
 
 
+def load_record_files(spark: SparkSession, records: DataFrame, store_dir: str) -> DataFrame:
+    """Records of downloaded files, readable or not: ``source_file, record_num, pmid, reason``.
+
+    Those that can't be read are added with their text to the store's table ``bad_records``,
+    unless an earlier load did. ``records`` comes from ``read_article_files``.
+    """
+    checkpoint_dir(spark)
+    parsed = SA.parse_records(records).select(
+        "source_file", F.col("record_id").alias("record_num"), "pmid", F.when(F.col("status") != "ok", F.col("status")).alias("reason"))
+    parsed = staged(parsed, "records")
+    bad = parsed.where("reason IS NOT NULL").join(
+        records.select("source_file", F.col("record_id").alias("record_num"), "xml"), ["source_file", "record_num"])
+    _append_new(spark, store_dir, "bad_records", bad)
+    return parsed
+
+
+def stored_index(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The store's word index, ``word, abstract_id, positions``, as far as loads have finished it."""
+    finished = small_side(_read_store(spark, store_dir, "segments"))
+    return _read_store(spark, store_dir, "word_index").join(finished, "segment", "left_semi").select(
+        "word", "abstract_id", "positions")
+
+
+def index_and_link(spark: SparkSession, store_dir: str, articles: DataFrame, terms: DataFrame,
+                   add_links: Callable[[DataFrame], int]) -> int:
+    """Extend the store's word index by the ``articles`` that it lacks, and link terms to articles by it.
+
+    Terms that the last load searched are looked up in the new articles only, other terms
+    in the whole index, so no stored text is read again. ``add_links`` gets the found
+    ``term_id, abstract_id``, must skip known ones and returns how many it added.
+
+    Each load writes a segment of its own and names it in ``segments`` last. What a stopped
+    load left is never read, and the next load does its work again.
+    """
+    finished = _read_store(spark, store_dir, "segments")
+    last = finished.agg(F.max("segment")).first()[0]
+    current = small_side(finished)
+    done = _read_store(spark, store_dir, "indexed").join(current, "segment", "left_semi")
+    fresh = articles.select("id", "title", "abstract").join(done.select(F.col("abstract_id").alias("id")), "id", "left_anti")
+    enabled = TM.active_terms(terms).distinct()
+    searched = _read_store(spark, store_dir, "searched").where(F.col("segment") == F.lit(last)).drop("segment")
+    new_terms = enabled.join(searched, ["term_id", "term"], "left_anti").withColumn("search", F.lit(True))
+    if last is not None and fresh.isEmpty() and new_terms.isEmpty():
+        return 0
+    segment = f"{int((last or '0').split('-')[0]) + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        path = os.path.join(store_dir, name, f"segment={segment}")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    entries = write("word_index", WI.index_articles(fresh))
+    links = WI.find_terms(terms, entries)
+    if last is not None:
+        links = links.unionByName(WI.find_terms(new_terms, stored_index(spark, store_dir)))
+    added = add_links(links)
+    write("indexed", fresh.select(F.col("id").alias("abstract_id")))
+    write("searched", enabled)
+    _append_new(spark, store_dir, "segments", spark.createDataFrame([(segment,)], "segment string"))
+    return added
+
+
+def store_word_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word index of all stored articles, built from those of earlier runs and extended by a load's new ones."""
+    store_dir = scratch_dir(spark, "indexed-store")
+    no_terms = spark.createDataFrame([], "term_id bigint, term string, search boolean")
+    for articles in (read_table(spark, base_dir, "stored_abstracts"), staged(
+            merged_abstracts(spark, base_dir).select("id", "title", "abstract"), "articles")):
+        index_and_link(spark, store_dir, articles, no_terms, lambda links: 0)
+    return stored_index(spark, store_dir)
+
+
+def add_numbered_links(spark: SparkSession, store_dir: str, links: DataFrame, above: int = 0) -> int:
+    """Append links that the store's table ``links`` lacks, with numbers over all present ones and over ``above``."""
+    stored = _read_store(spark, store_dir, "links")
+    start = max(above, stored.agg(F.max("link_id")).first()[0] or 0)
+    fresh = links.join(stored, ["term_id", "abstract_id"], "left_anti")
+    return _append_new(spark, store_dir, "links", rank_within(fresh, [], ["term_id", "abstract_id"], "link_id", start))
+
+
+def load_store_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store's links after a load: stored ones, and every enabled term with each article that has all its words."""
+    store_dir = scratch_dir(spark, "linked-store")
+    stored = read_table(spark, base_dir, "stored_links")
+    ST.dedupe_links(stored).select("term_id", "abstract_id", "link_id").write.parquet(os.path.join(store_dir, "links"))
+    above = stored.agg(F.max("link_id")).first()[0] or 0
+    articles = staged(merged_abstracts(spark, base_dir).select("id", "title", "abstract"), "articles")
+    index_and_link(spark, store_dir, articles, read_table(spark, base_dir, "terms"),
+                   lambda links: add_numbered_links(spark, store_dir, links, above))
+    return _read_store(spark, store_dir, "links")
+
+
 def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, lexicon: DataFrame,
                    supplied_trees: DataFrame, store_dir: str, run_date: dt.date) -> dict[str, int]:
     """Incrementally load downloaded article records into the store at ``store_dir``.
@@ -308,9 +410,8 @@ def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, le
                                  new.select("id", F.lit(load_id).alias("load_id")))
     added["abstracts"] = _append_new(spark, store_dir, "abstracts", new)
     abstracts = _read_store(spark, store_dir, "abstracts")
-    links = A.match_terms(terms, abstracts.select(F.col("id").alias("pmid"), "title", "abstract"),
-                          "all_words").select("term_id", F.col("pmid").alias("abstract_id"))
-    added["terms_abstracts"] = _append_new(spark, store_dir, "terms_abstracts", links)
+    added["terms_abstracts"] = index_and_link(
+        spark, store_dir, abstracts, terms, lambda links: _append_new(spark, store_dir, "terms_abstracts", links))
     pending = (_read_store(spark, store_dir, "loads")
                .join(_read_store(spark, store_dir, "completed"), "load_id", "left_anti"))
     todo = abstracts.join(pending.select("id"), "id", "left_semi")

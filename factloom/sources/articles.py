@@ -33,18 +33,20 @@ ARTICLE = "/PubmedArticle/MedlineCitation/Article"
 SECTION_MARK = "\ue000"
 
 
-def read_article_files(spark: SparkSession, path: str) -> DataFrame:
+def read_article_files(spark: SparkSession, path: str, name: str = r"([^/]+)$") -> DataFrame:
     """One row per ``<PubmedArticle>`` element of downloaded fetch files.
 
     ``record_id`` is the record's place in its file, from 0, so with ``source_file`` it names
     the same record in every load. Files are read as text split where a record starts, so a
     file of any size is cut into records by the scan itself, and one that was cut off ends
     where the next starts. Text outside records is dropped. ``fetched_at`` is the file's
-    modification time, so rereading gives the same rows.
+    modification time, so rereading gives the same rows. ``name`` is the pattern whose first
+    group is a file's name within its path, for folders that are named for what they hold.
     """
     start, end = "<PubmedArticle>", "</PubmedArticle>"
     raw = spark.read.option("lineSep", start).text(path).select(
-        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("source_file"),
+        "value", F.col("_metadata.file_path").alias("_file"),
+        F.regexp_extract("_metadata.file_path", name, 1).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
     # Large files are read in blocks: a record's place is that in its block, after all blocks before.
