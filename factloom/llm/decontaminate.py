@@ -2,8 +2,10 @@
 
 Passages of all documents form a matrix of TF-IDF weights over hashed words. A
 randomised singular value decomposition of it, from one pass of sums that the tasks
-add up, gives a few latent directions. Windows of every document and all benchmark
-items are compared by cosine in that space. Where they are close, the words decide:
+add up, gives a few latent directions. Windows of the documents and the benchmark
+items are compared by cosine in that space. A document can hold enough of an item only
+if it has one of the item's rarest words, so all windows around these are compared,
+and no others. Where they are close, the words decide:
 the longest common subsequence must cover most of the item, and unless it covers
 nearly all, the item's answer (its last sentence) must be there too.
 
@@ -27,9 +29,9 @@ BUCKETS = 1 << 13  # hashed words
 LATENT = 64  # directions that are kept
 EXTRA = 8  # further random directions, for accuracy
 PASSAGE_WORDS = 40
-CELL_WORDS = 4  # windows begin and end at multiples of this
-SHORT_WORDS = 30  # shorter items are also searched at every word, with windows of their own length
-SHORT_ITEMS = 64  # of them at a time
+BEFORE, BEHIND = 4, 8  # words around a window that are compared too, for texts that say it with more words
+LENGTHS = (0.8, 1, 1.25)  # of an item, for its windows: reworded text can be shorter or longer
+BATCH_CELLS = 1 << 22  # words that are looked up at a time
 CLOSE = 0.6  # cosine from which words are compared
 SHARED = 0.6  # of an item's words, in order, that a document must have
 VERBATIM = 0.9  # from here on, the answer isn't checked
@@ -85,14 +87,14 @@ def document_counts(documents: DataFrame) -> np.ndarray:
     return np.zeros(BUCKETS + 1) if found is None else found
 
 
-def latent_space(documents: DataFrame) -> np.ndarray:
+def latent_space(documents: DataFrame, counts: np.ndarray) -> np.ndarray:
     """What each hashed word adds to a passage's place in the latent space: ``BUCKETS x LATENT``.
 
     With A the matrix of passages and W random, the sum of A'(AW) over all passages
     gives the leading directions of A'A (a Nystrom approximation). Directions are
-    scaled to equal weight, so common words don't outweigh the others.
+    scaled to equal weight, so common words don't outweigh the others. ``counts`` comes
+    from ``document_counts``.
     """
-    counts = document_counts(documents)
     weights = np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32)
     rng = np.random.default_rng(11)
     directions = rng.normal(size=(BUCKETS, LATENT + EXTRA)).astype(np.float32)
@@ -149,100 +151,102 @@ def _unit(x: np.ndarray) -> np.ndarray:
 class Items:
     """A block of benchmark items: their words, answers and places in the latent space."""
 
-    def __init__(self, rows: list, space: np.ndarray):
+    def __init__(self, rows: list, space: np.ndarray, counts: np.ndarray):
         words, at = plain_words(pa.array([r["text"] or "" for r in rows], pa.string()))
         answers, answer_at = plain_words(pa.array(
             [([s for s in (r["text"] or "").replace("\n", ". ").split(". ") if s.strip(" .")] or [""])[-1] for r in rows],
             pa.string()))
         kept = [i for i in range(len(rows)) if at[i + 1] > at[i]]
         self.ids = [rows[i]["item_id"] for i in kept]
-        self.words = [words[at[i]:at[i + 1]].tolist() for i in kept]
-        self.lengths = np.array([len(w) for w in self.words], np.int64)
+        own = [words[at[i]:at[i + 1]] for i in kept]
+        self.words = [w.tolist() for w in own]
+        self.lengths = np.array([len(w) for w in own], np.int64)
         self.answers = [set(answers[answer_at[i]:answer_at[i + 1]].tolist()) for i in kept]
-        self.places = _unit(np.array([space[_buckets(words[at[i]:at[i + 1]])].sum(0) for i in kept]).reshape(
-            len(kept), space.shape[1]))
+        self.places = _unit(np.array([space[_buckets(w)].sum(0) for w in own]).reshape(len(kept), space.shape[1]))
         self.holds = np.zeros((len(kept), BUCKETS), bool)
-        for i, own in enumerate(self.words):
-            self.holds[i, _buckets(np.array(own, np.uint64))] = True
-        # Items of similar length are searched with windows of one size, in cells.
-        cells = np.maximum(1, np.round(self.lengths / CELL_WORDS)).astype(int)
-        sizes = np.maximum(1, np.round(1.25 ** np.round(np.log(np.maximum(cells, 1)) / np.log(1.25)))).astype(int)
-        self.by_size = {int(s): np.flatnonzero(sizes == s) for s in np.unique(sizes)}
-
-        short = np.flatnonzero(self.lengths < SHORT_WORDS)
-        short = short[np.argsort(self.lengths[short], kind="stable")]
-        # The short items that hold each hashed word, as rows of a table for every few items.
-        self.short = [(part, np.ascontiguousarray(self.holds[part].T).view(np.uint8))
-                      for part in np.split(short, range(SHORT_ITEMS, len(short), SHORT_ITEMS)) if len(part)]
-
-    def _short_windows(self, hashed: np.ndarray, ends: np.ndarray, space: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """First words of windows close to short items, these items, and the cosines.
-
-        ``ends`` has the end of each word's text. Windows with too few of the item's words
-        can't hold enough of it in order, so only the others are placed in the latent space.
+        # All but the words that an item may lack, and one more: a text with enough of the item has one of them.
+        rare = []
+        for i, w in enumerate(own):
+            self.holds[i, _buckets(w)] = True
+            needed = int(np.ceil(SHARED * len(w) - 1e-6))
+            rare.append(np.unique(w[np.argsort(counts[_buckets(w)], kind="stable")[:len(w) - needed + 1]]))
+        item = np.repeat(np.arange(len(kept)), [len(r) for r in rare])
+        rare = np.concatenate([*rare, np.empty(0, np.uint64)])
+        order = np.argsort(rare, kind="stable")
+        self.rare, first = np.unique(rare[order], return_index=True)
+        self.rare_items, self.rare_at = item[order], np.append(first, len(rare))
+
+    def _rare_places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where rare words of items stand, and these items, ordered by the item's length."""
+        if not len(self.rare):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        some = np.zeros(1 << 20, bool)
+        some[self.rare >> np.uint64(44)] = True
+        at = np.flatnonzero(some[words >> np.uint64(44)])
+        which = np.minimum(np.searchsorted(self.rare, words[at]), len(self.rare) - 1)
+        same = self.rare[which] == words[at]
+        at, which = at[same], which[same]
+        sizes = self.rare_at[which + 1] - self.rare_at[which]
+        each = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        items = self.rare_items[np.repeat(self.rare_at[which], sizes) + each]
+        order = np.argsort(self.lengths[items], kind="stable")
+        return np.repeat(at, sizes)[order], items[order]
+
+    def _windows(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray, space: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """First words of windows close to items, these items, and the cosines.
+
+        ``begins`` and ``ends`` have the borders of each word's text. A window counts with the closest of
+        its ``LENGTHS``. Windows that have too few of the item's words, also with the words around, can't hold
+        enough of it in order, so only the others are placed in the latent space.
         """
-        if not self.short:
-            return
-        total = np.zeros((len(hashed) + 1, space.shape[1]))
-        np.cumsum(space[hashed], 0, np.float64, out=total[1:])
-        for items, table in self.short:
-            held = np.zeros((len(hashed) + 1, len(items)), np.uint16)  # differences stay right when sums overflow
-            np.cumsum(table[hashed], 0, np.uint16, out=held[1:])
-            for size in np.unique(self.lengths[items]).tolist():
-                same = slice(*np.searchsorted(self.lengths[items], (size, size + 1)))
-                enough = held[size:, same] - held[:-size, same] >= SHARED * size
-                at, which = np.divmod(np.flatnonzero(enough), enough.shape[1])
-                inside = at + size <= ends[at]
-                at, which = at[inside], items[same][which[inside]]
-                window = total[at + size] - total[at]
-                near = np.einsum("ij,ij->i", window, self.places[which]) / np.maximum(np.linalg.norm(window, axis=1), 1e-9)
-                close = near >= CLOSE
-                yield at[close], which[close], near[close]
+        hashed = np.append(_buckets(words), 0).astype(np.int64)
+        padded = np.concatenate([space, np.zeros((1, space.shape[1]), space.dtype)])
+        places, items = self._rare_places(words)
+        lengths = self.lengths[items]
+        for size in np.unique(lengths).tolist():
+            low, high = np.searchsorted(lengths, (size, size + 1))
+            width = size + BEFORE + BEHIND
+            step = max(1, BATCH_CELLS // (2 * width))
+            for k in range(low, high, step):
+                place, item = places[k:min(k + step, high)], items[k:min(k + step, high)]
+                # The words of all windows around each place, and how many of them the item has.
+                near = place[:, None] + np.arange(1 - width, width)
+                inside = (near >= begins[place][:, None]) & (near < ends[place][:, None])
+                held = np.zeros((len(place), 2 * width), np.int32)
+                np.cumsum(self.holds[item[:, None], hashed[np.where(inside, near, len(words))]] & inside, 1, out=held[:, 1:])
+                row, start = np.nonzero(held[:, width:] - held[:, :width] >= SHARED * size)
+                first = place[row] + start + 1 - width + BEFORE
+                real = (first >= begins[place[row]]) & (first < ends[place[row]])
+                found = np.unique(item[row[real]] * len(words) + first[real])
+                which, first = np.divmod(found, len(words))
+                window, cosine = np.zeros((len(first), space.shape[1])), np.full(len(first), -1.0)
+                measured = {max(1, round(size * part)) for part in LENGTHS}
+                for n in range(1, max(measured) + 1):
+                    at = first + n - 1
+                    window += padded[np.where(at < ends[first], hashed[np.minimum(at, len(words))], len(space))]
+                    if n in measured:
+                        cosine = np.maximum(cosine, np.einsum("ij,ij->i", _unit(window), self.places[which]))
+                close = cosine >= CLOSE
+                yield first[close], which[close], cosine[close]
 
     def matches(self, texts: pa.Array, space: np.ndarray) -> Iterator[tuple[int, object, float, float]]:
         """Text, item id, cosine and share of the item's words for every item that a text holds."""
         words, at = plain_words(texts)
         if not len(words):
             return
-        place = np.arange(len(words)) - np.repeat(at[:-1], np.diff(at))
-        cell = np.flatnonzero(place % CELL_WORDS == 0)
-        text = np.searchsorted(at, cell, "right") - 1
-        total = np.zeros((len(cell) + 1, space.shape[1]))
-        hashed = _buckets(words)
-        np.cumsum(_run_sums(space, hashed, cell, CELL_WORDS), 0, out=total[1:])
-        last = np.searchsorted(text, text, "right")  # the end of each cell's text, in cells
-        holds = self.holds.ravel()
+        text = np.repeat(np.arange(len(texts)), np.diff(at))
         best: dict[tuple[int, int], tuple[float, float]] = {}
-
-        def compare(n: int, item: int, low: int, high: int, cosine: float) -> None:
-            passage, wanted, answer = words[low:high].tolist(), self.words[item], self.answers[item]
-            shared = common_subsequence(wanted, passage) / len(wanted)
-            if shared >= VERBATIM or shared >= SHARED and len(answer.intersection(passage)) >= ANSWER * len(answer):
-                best[n, item] = max(best.get((n, item), (0.0, 0.0)), (shared, cosine))
-
-        owner = np.repeat(np.arange(len(texts)), np.diff(at))
-        for starts, items, cosines in self._short_windows(hashed, at[owner + 1], space):
-            for k, item, cosine in zip(starts.tolist(), items.tolist(), cosines.tolist()):
-                compare(int(owner[k]), item, k, k + len(self.words[item]), cosine)
-        for size, items in self.by_size.items():
-            window = np.empty((len(cell), space.shape[1]), np.float32)
-            np.subtract(total[size:], total[:-size], window[:max(0, len(total) - size)], casting="same_kind")
-            cut = np.flatnonzero(np.arange(len(cell)) + size > last)  # windows that their text's end cuts short
-            window[cut] = total[last[cut]] - total[cut]
-            near = window @ self.places[items].T
-            near /= np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-9)[:, None]
-            c, i = np.divmod(np.flatnonzero(near >= CLOSE), len(items))
-            # The words around each window; too few words of the item there can't hold enough of it in order.
-            low = np.maximum(at[text[c]], cell[c] - CELL_WORDS)
-            high = np.minimum(at[text[c] + 1], cell[c] + (size + 2) * CELL_WORDS)
-            common = np.zeros(len(c), np.int32)
-            row, here = items[i] * BUCKETS, low.copy()
-            for _ in range((size + 3) * CELL_WORDS):
-                common += holds.take(row + hashed.take(here, mode="clip")) & (here < high)
-                here += 1
-            likely = np.flatnonzero(common >= SHARED * self.lengths[items[i]])
-            for k in likely.tolist():
-                compare(int(text[c[k]]), int(items[i[k]]), low[k], high[k], float(near[c[k], i[k]]))
+        for firsts, items, cosines in self._windows(words, at[text], at[text + 1], space):
+            for k in np.argsort(-cosines, kind="stable").tolist():
+                first, item, cosine = int(firsts[k]), int(items[k]), float(cosines[k])
+                n, wanted, answer = int(text[first]), self.words[item], self.answers[item]
+                known = best.get((n, item), (0.0, 0.0))
+                if known >= (1.0, cosine):
+                    continue
+                passage = words[max(first - BEFORE, at[n]):min(first + len(wanted) + BEHIND, at[n + 1])].tolist()
+                shared = common_subsequence(wanted, passage) / len(wanted)
+                if shared >= VERBATIM or shared >= SHARED and len(answer.intersection(passage)) >= ANSWER * len(answer):
+                    best[n, item] = max(known, (shared, cosine))
         for (n, item), (shared, cosine) in best.items():
             yield n, self.ids[item], cosine, shared
 
@@ -253,7 +257,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``shared`` is the share of the item's words that the document has in order.
     Documents without an item have no row; null or blank texts and items match nothing.
     """
-    space = latent_space(documents)
+    counts = document_counts(documents)
+    space = latent_space(documents, counts)
     ids = dict(documents.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     schema = f"doc_id {ids[0]}, item_id {ids[1]}, cosine double, shared double"
     blocks = -(-benchmark.count() // BLOCK_ITEMS)
@@ -275,5 +280,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = documents.sparkSession.createDataFrame([], schema)
     for b in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).select("item_id", "text").collect()
-        found = found.unionByName(search(Items(rows, space)))
+        found = found.unionByName(search(Items(rows, space, counts)))
     return found
