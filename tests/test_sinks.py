@@ -115,3 +115,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, root):
     for a, b in zip(utc, elsewhere):
         assert [tuple(x for x in r if not isinstance(x, dt.datetime)) for r in a] == \
             [tuple(x for x in r if not isinstance(x, dt.datetime)) for r in b]
+
+
+def test_text_sinks_are_stored_compressed(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("cast(id AS string) AS pmid", "'bind' AS predicate", "'the ligand' AS subject",
+                                          "'the receptor' AS obj", "'aging' AS term", "id AS timestamp")
+    sinks = {name: str(tmp_path / name) for name in ("audit", "json", "csv", "outbox")}
+    feeds.fan_out(rows, sinks, 0)
+    for name in ("json", "csv"):
+        stored = sum(f.stat().st_size for f in (tmp_path / name).rglob("part-*"))
+        text = spark.read.text(sinks[name]).selectExpr("sum(length(value) + 1)").first()[0]
+        assert stored * 5 < text
+    assert feeds.read_sinks(spark, sinks).groupBy("sink").count().where("count = 20000").count() == 4
