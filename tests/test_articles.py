@@ -7,6 +7,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
+from factloom.operators import articles as A
 from factloom.plans import articles as P
 from factloom.sources import articles as SA
 from factloom.sources.tables import read_table
@@ -273,6 +274,27 @@ def test_term_matching(spark, root, by_hand, folder):
     assert rows_of(P.match_terms_words(spark, base)) == sorted(words)
 
 
+def _joined_rows(plan) -> int:
+    """Rows that leave the joins of an executed plan."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _joined_rows(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _joined_rows(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if name.endswith("JoinExec") else 0
+    return own + sum(_joined_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("mode", ["phrase"])
+def test_term_matching_gathers_links_not_tokens(spark, mode):
+    terms = spark.createDataFrame([(1, "Cell of the cell", True), (2, "the of", True), (3, "the cells", True), (4, "-", True)],
+                                  "term_id long, term string, search boolean")
+    firsts = spark.createDataFrame([(7, "Cell", "of the cell " * 500), (8, "of", None)], "pmid long, title string, abstract string")
+    links = A.match_terms(terms, firsts, mode)
+    assert rows_of(links) == ([(1, 7)] if mode == "phrase" else [(1, 7), (2, 7)])
+    assert _joined_rows(links._jdf.queryExecution().executedPlan()) == (1 if mode == "phrase" else 2)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_hits_against_records(spark, root, by_hand, folder):
     base = os.path.join(root, folder)
