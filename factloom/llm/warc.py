@@ -22,6 +22,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 ROLL_BYTES = 64 << 20
 DATE = "1970-01-01T00:00:00Z"
@@ -98,6 +99,32 @@ def _write_range(folder: str, roll_bytes: int, date: str):
     return run
 
 
+def link_copies(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
+    """A row per page in the order of the archives: ``page_id, url, payload, size, digest, first``.
+
+    Pages with the payload of another one have its id as ``first``, and no payload.
+    """
+    html = F.coalesce("html", F.lit("")).cast("binary")
+    rows = pages.select("page_id", "url", html.alias("payload")).withColumns({
+        "size": F.octet_length("payload").cast("bigint"), "digest": F.sha1("payload")})
+    copies = (rows.where(F.col("size") >= least_revisit_bytes).groupBy("digest")
+              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select(F.col("digest").alias("_digest"), "first"))
+    # An id may occur with several payloads, so both find the revisits.
+    refers = (rows.select("page_id", "digest").join(copies, F.col("digest") == F.col("_digest"))
+              .where("page_id > first OR page_id IS NULL").select("page_id", "digest", "first").distinct())
+    # References travel as rows without a page, so that payloads are shuffled only once: a
+    # reference comes before the pages with its id and digest, in the range of their id.
+    both = rows.withColumn("is_page", F.lit(True)).unionByName(
+        refers.withColumn("is_page", F.lit(False)), allowMissingColumns=True).repartitionByRange("page_id")
+    order = ("page_id", "digest", "is_page", "url")
+    before = Window.partitionBy(*order[:2]).orderBy(*order[2:]).rowsBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn("first", F.first("first", ignorenulls=True).over(before)).where("is_page")
+            .sortWithinPartitions(*order)
+            .select("page_id", "url", F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),
+                    "size", "digest", "first"))
+
+
 def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, roll_bytes: int = ROLL_BYTES,
                    date: str = DATE) -> DataFrame:
     """Write a record per row of ``page_id, url, html`` into ``folder`` and return its manifest.
@@ -108,23 +135,9 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     also kept as the table ``folder/manifest``, has each file's name, records and bytes.
     """
     spark = pages.sparkSession
-    html = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", html.alias("payload")).withColumns({
-        "size": F.octet_length("payload").cast("bigint"), "digest": F.sha1("payload")})
-    copies = (rows.where(F.col("size") >= least_revisit_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select(F.col("digest").alias("_digest"), "first"))
-    # Ids and digests find the revisits; their payloads then stay behind.
-    # An id may occur with several payloads, so both find a page.
-    refers = (rows.select("page_id", "digest").join(copies, F.col("digest") == F.col("_digest"))
-              .where("page_id > first OR page_id IS NULL").select(F.col("page_id").alias("_page"), "_digest", "first").distinct())
-    records = (rows.join(refers, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
-               .select("page_id", "url", F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),
-                       "size", "digest", "first"))
     fs, root = FileSystem.from_uri(folder)
     fs.create_dir(root)
-    written = (records.repartitionByRange("page_id").sortWithinPartitions("page_id", "digest", "url")
-               .mapInArrow(_write_range(folder, roll_bytes, date), MANIFEST))
+    written = link_copies(pages, least_revisit_bytes).mapInArrow(_write_range(folder, roll_bytes, date), MANIFEST)
     written.write.parquet(f"{folder}/attempts")  # Spark keeps the report of one attempt of each task
     listed = spark.read.schema(MANIFEST).parquet(f"{folder}/attempts")
 
