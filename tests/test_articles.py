@@ -285,7 +285,7 @@ def _joined_rows(plan) -> int:
     return own + sum(_joined_rows(plan.children().apply(i)) for i in range(plan.children().size()))
 
 
-@pytest.mark.parametrize("mode", ["phrase"])
+@pytest.mark.parametrize("mode", ["phrase", "all_words"])
 def test_term_matching_gathers_links_not_tokens(spark, mode):
     terms = spark.createDataFrame([(1, "Cell of the cell", True), (2, "the of", True), (3, "the cells", True), (4, "-", True)],
                                   "term_id long, term string, search boolean")
