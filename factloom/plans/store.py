@@ -152,18 +152,19 @@ def relational_layout(spark: SparkSession, base_dir: str, run_date: dt.date | No
     terms = read_table(spark, base_dir, "terms")
     term_rows = terms.groupBy("term").agg(F.max("search").alias("search"), F.min("date_added").alias("date_added"))
     term_ids = ST.assign_ids(term_rows, ["term"])
-    abstracts = merged_abstracts(spark, base_dir, date)
+    # Several tables need the articles and the sentences, and numbering reads its rows twice.
+    abstracts = staged(merged_abstracts(spark, base_dir, date), "abstracts")
     loaded = abstracts.select(F.col("id").alias("abstract_id"))
     links = (read_table(spark, base_dir, "stored_links").select("term_id", "abstract_id")
              .join(terms.select("term_id", "term").distinct(), "term_id").join(term_ids.select("id", "term"), "term")
              .select(F.col("id").alias("term_id"), "abstract_id").join(loaded, "abstract_id", "left_semi"))
-    sentence_rows = TR.dedupe_sentences(spread(read_table(spark, base_dir, "sentence_trees"))
-                                        .select("abstract_id", "sentence_num", "sentence", "parse_tree")
-                                        .join(loaded, "abstract_id", "left_semi"))
+    sentence_rows = staged(TR.dedupe_sentences(spread(read_table(spark, base_dir, "sentence_trees"))
+                                               .select("abstract_id", "sentence_num", "sentence", "parse_tree")
+                                               .join(loaded, "abstract_id", "left_semi")), "sentences")
     sentences = ST.assign_ids(sentence_rows, ["abstract_id", "sentence_num"]).select(
         "id", "abstract_id", "sentence_num", "sentence", "parse_tree")
-    relations = relations_of(sentence_rows.select("abstract_id", "sentence_num", "sentence", "parse_tree"),
-                             read_table(spark, base_dir, "lexicon"), date)
+    relations = staged(relations_of(sentence_rows.select("abstract_id", "sentence_num", "sentence", "parse_tree"),
+                                    read_table(spark, base_dir, "lexicon"), date), "relations")
     relations = relations.join(sentences.select(F.col("id").alias("sentence_id"), "abstract_id", "sentence_num"),
                                ["abstract_id", "sentence_num"])
     relations = ST.assign_ids(relations, ["abstract_id", "sentence_num", "relation_num"]).select(
