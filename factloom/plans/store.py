@@ -287,10 +287,10 @@ def _append_new(spark: SparkSession, store_dir: str, name: str, rows: DataFrame)
     fresh = rows.select(*cols).join(_read_store(spark, store_dir, name).select(*key).distinct(), key, "left_anti")
     fresh = fresh.dropDuplicates(key)
     # Materialise before writing into the folder the anti-join read from.
-    staged = fresh.checkpoint(eager=True)
-    n = staged.count()
+    added = staged(fresh, f"new-{name}")
+    n = added.count()
     if n or not _table_exists(spark, path):
-        staged.write.mode("append").parquet(path)
+        added.write.mode("append").parquet(path)
     return n
 
 
@@ -401,7 +401,7 @@ def run_store_load(spark: SparkSession, records: DataFrame, terms: DataFrame, le
     # Parse every record once: the quarantine and the new abstracts both read this copy.
     needed = ["record_id", "source_file", "fetched_at", "status", "pmid", "journal_title", "journal_vol",
               "journal_issue", "title", "abstract", "authors", "pub_date"]
-    parsed = SA.parse_records(records).select(*needed).checkpoint(eager=True)
+    parsed = staged(SA.parse_records(records).select(*needed), "records")
     added = {"terms": _append_new(spark, store_dir, "terms", terms)}
     added["quarantine"] = _append_new(spark, store_dir, "quarantine", SA.malformed_records(parsed))
     firsts = A.first_records(parsed)

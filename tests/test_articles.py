@@ -345,3 +345,9 @@ def test_parses_and_coverage(spark, root, by_hand, folder):
         parsed = down & with_tree
         cover.append((t.term_id, len(f), len(down), len(parsed), sum(len(sentence_keys[p]) for p in parsed)))
     assert rows_of(P.term_sentence_coverage(spark, base)) == sorted(cover)
+
+
+def test_records_are_parsed_once(spark):
+    records = spark.createDataFrame([(1, "f", None, "<PubmedArticle/>")], "record_id long, source_file string, fetched_at timestamp, xml string")
+    readable = SA.readable_records(SA.parse_records(records))
+    assert readable._jdf.queryExecution().optimizedPlan().toString().count("from_xml(") == 1
