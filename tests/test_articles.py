@@ -295,6 +295,20 @@ def test_term_matching_gathers_links_not_tokens(spark, mode):
     assert _joined_rows(links._jdf.queryExecution().executedPlan()) == (1 if mode == "phrase" else 2)
 
 
+@pytest.mark.parametrize("mode", ["phrase", "all_words"])
+def test_term_matching_holds_no_links_in_memory(spark, mode):
+    schema = "term_id long, term string, search boolean"
+    firsts = spark.createDataFrame([(7, "Cell", "of mice"), (8, "Cell", None)], "pmid long, title string, abstract string")
+    links = A.match_terms(spark.createDataFrame([(1, "cell", True), (1, "cell", True), (2, "mice", True)], schema), firsts, mode)
+    assert rows_of(links) == [(1, 7), (1, 8), (2, 7)]
+    joined = links._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Aggregate" not in joined and "Distinct" not in joined
+    # One id, and the missing id, stand for several texts here.
+    several = spark.createDataFrame([(1, "cell", True), (1, "mice", True), (2, "mice", True), (None, "of", True), (None, "cell", True)], schema)
+    found = A.match_terms(several, firsts, mode).collect()
+    assert sorted((r.term_id or 0, r.pmid) for r in found) == [(0, 7), (0, 8), (1, 7), (1, 8), (2, 7)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_hits_against_records(spark, root, by_hand, folder):
     base = os.path.join(root, folder)
