@@ -408,9 +408,8 @@ def elements(structured: DataFrame) -> DataFrame:
     """One row per clause element: a noun chain with its items, a live verb group, a clause
     opener, or anything else (kept so that every sentence stays in the output).
 
-    Two aggregations keyed by the sentence key plus a group id (list, then chain)
-    do the work of ``slots`` and ``chains`` in one linear pass, so the unit
-    pipeline is computed once.
+    One aggregation keyed by the sentence key plus a group id does the work of
+    ``slots`` and ``chains``: a chain's items are gathered once, then cut into its lists.
     """
     is_noun = F.col("kind") == NOUN
     live_verb = (F.col("kind") == VERB) & F.col("predicate").isNotNull() & ~F.col("dropped")
@@ -419,22 +418,17 @@ def elements(structured: DataFrame) -> DataFrame:
     rows = structured.select(
         *SENTENCE_KEY, kind.alias("kind"), "unit", "clause", "relative",
         F.when(live_verb, F.col("predicate")).alias("predicate"),
-        F.when(is_noun, F.col("chain")).otherwise(-1 - F.col("unit")).alias("g1"),
-        F.when(is_noun, F.col("slot")).otherwise(F.lit(0)).alias("g2"),
-        F.struct("unit", "phrase", "pronoun").alias("item"))
-    common = [F.min("kind").alias("kind"), F.min("unit").alias("unit"),
-              F.min_by("clause", "unit").alias("clause"), F.max("relative").alias("relative"),
-              F.max("predicate").alias("predicate")]
-    per_slot = rows.groupBy(*SENTENCE_KEY, "g1", "g2").agg(
-        *common, F.array_sort(F.collect_list("item")).alias("_items"))
-    per_slot = per_slot.withColumn("items", F.transform(
-        F.filter("_items", lambda i: _kept_item(i["phrase"], i["pronoun"])), lambda i: i["phrase"]))
-    per_chain = per_slot.groupBy(*SENTENCE_KEY, "g1").agg(
-        *common, F.array_sort(F.collect_list(F.struct("g2", "items"))).alias("_slots"))
-    folded = F.aggregate(F.reverse(F.transform("_slots", lambda s: s["items"])),
-                         F.array().cast("array<string>"), _attach)
-    return per_chain.select(*SENTENCE_KEY, "kind", "unit", "clause", "relative", "predicate",
-                            F.when(F.col("kind") == NOUN, folded).alias("items"))
+        F.when(is_noun, F.col("chain")).otherwise(-1 - F.col("unit")).alias("group"),
+        F.struct("unit", "slot", "phrase", "pronoun").alias("item"))
+    grouped = rows.groupBy(*SENTENCE_KEY, "group").agg(
+        F.min("kind").alias("kind"), F.min("unit").alias("unit"), F.min_by("clause", "unit").alias("clause"),
+        F.max("relative").alias("relative"), F.max("predicate").alias("predicate"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == NOUN, F.col("item")))).alias("_items"))
+    lists = F.transform(F.array_distinct(F.transform("_items", lambda i: i["slot"])), lambda slot: F.transform(
+        F.filter("_items", lambda i: (i["slot"] == slot) & _kept_item(i["phrase"], i["pronoun"])), lambda i: i["phrase"]))
+    folded = F.aggregate(F.reverse(lists), F.array().cast("array<string>"), _attach)
+    return grouped.select(*SENTENCE_KEY, "kind", "unit", "clause", "relative", "predicate",
+                          F.when(F.col("kind") == NOUN, folded).alias("items"))
 
 
 def bind_arguments(structured: DataFrame) -> DataFrame:
@@ -448,26 +442,27 @@ def bind_arguments(structured: DataFrame) -> DataFrame:
     w_sent = Window.partitionBy(*SENTENCE_KEY).orderBy("unit")
     w_clause = Window.partitionBy(*SENTENCE_KEY, "clause").orderBy("unit")
     kind = F.col("kind")
-    e1 = elements(structured).select(
-        "*",
-        F.last(F.when(kind == VERB, F.col("unit")), ignorenulls=True).over(
-            w_clause.rowsBetween(Window.unboundedPreceding, 0)).alias("gov"),
-        F.last(F.when(kind == NOUN, F.col("items")), ignorenulls=True).over(
-            w_sent.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    before = F.last(F.when(kind == NOUN, F.col("items")), ignorenulls=True).over(
+        w_sent.rowsBetween(Window.unboundedPreceding, -1))
+    gov = F.last(F.when(kind == VERB, F.col("unit")), ignorenulls=True).over(
+        w_clause.rowsBetween(Window.unboundedPreceding, 0))
     full_clause = w_clause.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    e2 = e1.select(
+    # The clause windows come last and share one sort.
+    clauses = elements(structured).withColumn("_before", before).withColumn("gov", gov).select(
         "*",
-        F.flatten(F.collect_list(F.when((kind == NOUN) & F.col("gov").isNull(), F.col("items")))
-                  .over(full_clause)).alias("_subjects"),
+        F.collect_list(F.when(kind == NOUN, F.struct("gov", "items"))).over(full_clause).alias("_nouns"),
         F.first(F.when(F.col("relative"), F.col("_before")), ignorenulls=True).over(full_clause)
-        .alias("_antecedent"),
-        F.flatten(F.collect_list(F.when(kind == NOUN, F.col("items"))).over(
-            Window.partitionBy(*SENTENCE_KEY, "clause", "gov").orderBy("unit")
-            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_objects"))
+        .alias("_antecedent"))
+
+    def items_of(wanted) -> Column:
+        return F.when(kind == VERB, F.flatten(F.transform(F.filter("_nouns", wanted), lambda n: n["items"])))
+
+    sides = clauses.select("*", items_of(lambda n: n["gov"].isNull()).alias("_subjects"),
+                           items_of(lambda n: n["gov"] == F.col("unit")).alias("_objects"))
     subjects = F.when(F.size("_subjects") > 0, F.col("_subjects")) \
         .otherwise(F.coalesce(F.col("_antecedent"), F.array().cast("array<string>")))
     relations = F.when(kind == VERB, _bind(F.col("predicate"), subjects, F.col("_objects")))
-    return e2.select(*SENTENCE_KEY, "clause", "unit", "kind", "predicate", relations.alias("relations"))
+    return sides.select(*SENTENCE_KEY, "clause", "unit", "kind", "predicate", relations.alias("relations"))
 
 
 def extract_from_text(sentence_trees: DataFrame, lexicon: DataFrame) -> DataFrame:

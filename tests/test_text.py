@@ -165,3 +165,18 @@ def test_single_shuffle(spark, root):
     df = P.extract_from_text(spark, os.path.join(root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning") <= 1
+
+
+def test_clauses_are_sorted_once(spark):
+    """Binding sorts a sentence's elements by place and then by clause, and gathers each noun chain once."""
+    sentences = spark.createDataFrame([(1, 0, "X binds Y.", None)], "abstract_id long, sentence_num int, sentence string, parse_tree string")
+    lexicon = spark.createDataFrame([("binds", "VBZ", "bind")], "word string, tag string, lemma string")
+    structured = T.structure(T.units(T.tag_tokens(T.tokenize(T.prepare_sentences(sentences)), lexicon)))
+
+    def steps(df, name):
+        return df._jdf.queryExecution().optimizedPlan().toString().count(name), df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+    aggregates, _ = steps(structured, "Aggregate [")
+    gathered, sorts = steps(T.elements(structured), "Aggregate [")
+    assert gathered == aggregates + 1
+    assert steps(T.bind_arguments(structured), "Aggregate [") == (gathered, sorts + 2)
