@@ -3,6 +3,7 @@
 import pytest
 
 from factloom.operators import extract as X
+from factloom.operators import rules
 from factloom.operators import trees as TR
 from tests.conftest import rows_of
 
@@ -110,3 +111,13 @@ def test_route_agreement(spark):
     text = spark.createDataFrame([(1, 0, 0, "bind", ["a", "b"], "ok"), (1, 1, 0, "bind", ["c", "a"], "ok"),
                                   (1, 3, 0, "bind", ["a", "b"], "ok")], schema)
     assert rows_of(route_agreement(trees, text)) == [(1, 0, 1, 1, 1, True), (1, 1, 1, 1, 0, False), (1, 2, 0, 0, 0, True)]
+
+
+def test_each_node_is_tried_only_against_rules_for_its_label(monkeypatch):
+    tried = []
+    for family in ("arg", "args", "pred", "prep", "phrase", "clause"):
+        rule = getattr(rules.Evaluator, f"_{family}")
+        monkeypatch.setattr(rules.Evaluator, f"_{family}", lambda self, t, f=family, r=rule: tried.append((t.label, f)) or r(self, t))
+    assert rules.extract("(ROOT (S (NP (NN leptin)) (VP (VBZ binds))))", {"binds": "bind"}) == ("ok", [("bind", ("leptin",))])
+    assert tried == [("NN", "arg"), ("NN", "args"), ("NP", "arg"), ("NP", "args"), ("NP", "phrase"), ("VBZ", "pred"), ("VP", "pred"),
+                     ("S", "args"), ("S", "pred"), ("S", "phrase"), ("S", "clause")]
