@@ -2,9 +2,9 @@
 
 Every step is a native Spark expression over whole tables. The sentences are
 deduplicated by a group-by on the sentence key; that one shuffle hash-partitions
-them by (abstract_id, sentence_num), and every later step (token windows, unit
-and clause windows, per-unit and per-chain aggregations) is keyed by a superset
-of that key, so Spark adds no further exchange. The word table is joined with a
+them by (abstract_id, sentence_num), and every later step (token and unit windows,
+gathering the tokens or units of a sentence) is keyed by a superset of that key,
+so Spark adds no further exchange. The word table is joined with a
 size-checked broadcast.
 
 Steps and the tree-rule families they stand in for:
@@ -24,6 +24,8 @@ Steps and the tree-rule families they stand in for:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -204,13 +206,24 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return base.select(*SENTENCE_KEY, "pos", "token", tag.alias("tag"), "lemma")
 
 
-def _token_kind(w: Window) -> Column:
-    tag, low = F.col("tag"), F.lower(F.col("token"))
-    prev_tag, next_tag = F.lag("tag").over(w), F.lead("tag").over(w)
-    return (F.when(F.col("token").isNull(), F.lit(OTHER))
+def _runs(df: DataFrame, rows: str, begins: Callable[[Column, Column], Column]) -> DataFrame:
+    """Cut the array column ``rows`` into runs, an array of arrays under the same name.
+
+    A run begins at the first element and wherever ``begins(previous, current)`` holds.
+    """
+    starts = F.filter(F.transform(rows, lambda r, i: F.when((i == 0) | begins(F.get(rows, i - 1), r), i)),
+                      lambda i: i.isNotNull())
+    run = F.transform("_starts", lambda i, k: F.slice(
+        rows, i + 1, F.coalesce(F.get("_starts", k + 1), F.size(rows)) - i))
+    return df.withColumn("_starts", starts).withColumn(rows, run).drop("_starts")
+
+
+def _token_kind(token: Column, tag: Column, prev_tag: Column, next_tag: Column) -> Column:
+    low = F.lower(token)
+    return (F.when(token.isNull(), F.lit(OTHER))
             .when(tag == "-LRB-", F.lit(OPEN))
             .when(tag == "-RRB-", F.lit(CLOSE))
-            .when((tag == ":") & (F.col("token") == ";"), F.lit(CLAUSE))
+            .when((tag == ":") & (token == ";"), F.lit(CLAUSE))
             .when(tag.isin(",", "CC", "CONJP", ":"), F.lit(SEP))
             .when(tag.isin("WDT", "WP", "WP$", "WRB"), F.lit(CLAUSE))
             .when((tag == "IN") & low.isin(*SUBORDINATORS), F.lit(CLAUSE))
@@ -238,21 +251,28 @@ def units(tagged: DataFrame) -> DataFrame:
     verb groups carry ``predicate`` (main verb lemma merged with its particle) and
     ``head_tag``.
     """
-    w = _tok_window()
-    kinded = tagged.withColumn("kind", _token_kind(w)).where(F.col("kind").isNotNull())
-    prev_kind, prev_tag = F.lag("kind").over(w), F.lag("tag").over(w)
-    prev_main_verb = prev_tag.isin(*VERB_TAGS) & ~F.lag("lemma").over(w).isin(*AUX_LEMMAS)
-    kind, tag = F.col("kind"), F.col("tag")
-    start = (prev_kind.isNull() | (kind != prev_kind) | kind.isin(PREP, SEP, OPEN, CLOSE, CLAUSE, OTHER)
-             | ((kind == NOUN) & tag.isin("DT", "PDT", "PRP$", "PRP") & ~prev_tag.isin("DT", "PDT"))
-             | ((kind == NOUN) & (prev_tag == "PRP"))
-             | ((kind == VERB) & prev_main_verb & tag.isin(*VERB_TAGS, "MD", *ADVERBS)))
-    numbered = kinded.withColumn("unit", F.sum(F.coalesce(start, F.lit(True)).cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-    piece = F.struct("pos", "token", "tag", "lemma")
-    grouped = numbered.groupBy(*SENTENCE_KEY, "unit").agg(
-        F.min("kind").alias("kind"), F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"),
-        F.array_sort(F.collect_list(piece)).alias("toks"))
+    sentences = tagged.groupBy(*SENTENCE_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "token", "tag", "lemma"))).alias("toks"))
+
+    def kinded(t: Column, i: Column) -> Column:
+        kind = _token_kind(t["token"], t["tag"], F.get("toks", i - 1)["tag"], F.get("toks", i + 1)["tag"])
+        return F.struct(*(t[c].alias(c) for c in ("pos", "token", "tag", "lemma")), kind.alias("kind"))
+
+    def starts(prev: Column, t: Column) -> Column:
+        kind, tag, prev_tag = t["kind"], t["tag"], prev["tag"]
+        prev_main_verb = prev_tag.isin(*VERB_TAGS) & ~prev["lemma"].isin(*AUX_LEMMAS)
+        start = ((kind != prev["kind"]) | kind.isin(PREP, SEP, OPEN, CLOSE, CLAUSE, OTHER)
+                 | ((kind == NOUN) & tag.isin("DT", "PDT", "PRP$", "PRP") & ~prev_tag.isin("DT", "PDT"))
+                 | ((kind == NOUN) & (prev_tag == "PRP"))
+                 | ((kind == VERB) & prev_main_verb & tag.isin(*VERB_TAGS, "MD", *ADVERBS)))
+        return F.coalesce(start, F.lit(True))
+
+    kept = sentences.withColumn("toks", F.filter(F.transform("toks", kinded), lambda t: t["kind"].isNotNull()))
+    # The outer form, as Spark would test the size of the array before a plain one and so build it again.
+    grouped = _runs(kept, "toks", starts).select(
+        *SENTENCE_KEY, F.posexplode_outer("toks").alias("unit", "toks")).where(F.col("unit").isNotNull()).select(
+        *SENTENCE_KEY, F.col("unit").cast("long").alias("unit"), F.col("toks")[0]["kind"].alias("kind"),
+        F.col("toks")[0]["pos"].alias("start_pos"), F.element_at("toks", -1)["pos"].alias("end_pos"), "toks")
     toks = F.col("toks")
     content = F.filter(toks, lambda t: t["tag"].isin(*CONTENT_TAGS))
     phrase = F.aggregate(F.transform(content, lambda t: phrase_key(F.array(t["lemma"]))),
@@ -405,64 +425,71 @@ def _bind(predicate: Column, subjects: Column, objects: Column) -> Column:
 
 
 def elements(structured: DataFrame) -> DataFrame:
-    """One row per clause element: a noun chain with its items, a live verb group, a clause
-    opener, or anything else (kept so that every sentence stays in the output).
+    """One row per sentence with the elements of its clauses, each an array in sentence order.
 
-    One aggregation keyed by the sentence key plus a group id does the work of
-    ``slots`` and ``chains``: a chain's items are gathered once, then cut into its lists.
+    ``nouns`` are noun chains (unit, clause, items), ``verbs`` live verb groups (unit,
+    clause, predicate) and ``relatives`` the openers of relative clauses (unit, clause).
+    Sentences without any of them stay, with empty arrays.
     """
-    is_noun = F.col("kind") == NOUN
-    live_verb = (F.col("kind") == VERB) & F.col("predicate").isNotNull() & ~F.col("dropped")
-    kind = (F.when(is_noun, F.lit(NOUN)).when(live_verb, F.lit(VERB))
-            .when(F.col("kind") == CLAUSE, F.lit(CLAUSE)).otherwise(F.lit(OTHER)))
-    rows = structured.select(
-        *SENTENCE_KEY, kind.alias("kind"), "unit", "clause", "relative",
-        F.when(live_verb, F.col("predicate")).alias("predicate"),
-        F.when(is_noun, F.col("chain")).otherwise(-1 - F.col("unit")).alias("group"),
-        F.struct("unit", "slot", "phrase", "pronoun").alias("item"))
-    grouped = rows.groupBy(*SENTENCE_KEY, "group").agg(
-        F.min("kind").alias("kind"), F.min("unit").alias("unit"), F.min_by("clause", "unit").alias("clause"),
-        F.max("relative").alias("relative"), F.max("predicate").alias("predicate"),
-        F.array_sort(F.collect_list(F.when(F.col("kind") == NOUN, F.col("item")))).alias("_items"))
-    lists = F.transform(F.array_distinct(F.transform("_items", lambda i: i["slot"])), lambda slot: F.transform(
-        F.filter("_items", lambda i: (i["slot"] == slot) & _kept_item(i["phrase"], i["pronoun"])), lambda i: i["phrase"]))
-    folded = F.aggregate(F.reverse(lists), F.array().cast("array<string>"), _attach)
-    return grouped.select(*SENTENCE_KEY, "kind", "unit", "clause", "relative", "predicate",
-                          F.when(F.col("kind") == NOUN, folded).alias("items"))
+    kind = F.col("kind")
+    live_verb = (kind == VERB) & F.col("predicate").isNotNull() & ~F.col("dropped")
+
+    def gathered(wanted: Column, *columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("unit", "clause", *columns))))
+
+    sentences = structured.groupBy(*SENTENCE_KEY).agg(
+        gathered(kind == NOUN, "chain", "slot", "phrase", "pronoun").alias("nouns"),
+        gathered(live_verb, "predicate").alias("verbs"), gathered(F.col("relative")).alias("relatives"))
+
+    def chain(units: Column) -> Column:
+        lists = F.transform(F.array_distinct(F.transform(units, lambda u: u["slot"])), lambda slot: F.transform(
+            F.filter(units, lambda u: (u["slot"] == slot) & _kept_item(u["phrase"], u["pronoun"])), lambda u: u["phrase"]))
+        return F.struct(units[0]["unit"].alias("unit"), units[0]["clause"].alias("clause"),
+                        F.aggregate(F.reverse(lists), F.array().cast("array<string>"), _attach).alias("items"))
+
+    return _runs(sentences, "nouns", lambda prev, u: prev["chain"] != u["chain"]) \
+        .withColumn("nouns", F.transform("nouns", chain))
 
 
 def bind_arguments(structured: DataFrame) -> DataFrame:
-    """Every clause element with, for verb groups, their ordered relations.
+    """One row per sentence with ``verbs``: its verb groups in order, each with its ordered relations.
 
     Chains before the first verb of a clause are its subjects; a chain after a
     verb is an object of the nearest verb before it in the same clause. A relative
     clause without subjects of its own takes the list before its opener.
-    Columns: key, clause, unit, kind, predicate, relations (NULL except for verbs).
+    Fields of a verb group: unit, clause, predicate, relations.
     """
-    w_sent = Window.partitionBy(*SENTENCE_KEY).orderBy("unit")
-    w_clause = Window.partitionBy(*SENTENCE_KEY, "clause").orderBy("unit")
-    kind = F.col("kind")
-    before = F.last(F.when(kind == NOUN, F.col("items")), ignorenulls=True).over(
-        w_sent.rowsBetween(Window.unboundedPreceding, -1))
-    gov = F.last(F.when(kind == VERB, F.col("unit")), ignorenulls=True).over(
-        w_clause.rowsBetween(Window.unboundedPreceding, 0))
-    full_clause = w_clause.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The clause windows come last and share one sort.
-    clauses = elements(structured).withColumn("_before", before).withColumn("gov", gov).select(
-        "*",
-        F.collect_list(F.when(kind == NOUN, F.struct("gov", "items"))).over(full_clause).alias("_nouns"),
-        F.first(F.when(F.col("relative"), F.col("_before")), ignorenulls=True).over(full_clause)
-        .alias("_antecedent"))
+    none = F.array().cast("array<string>")
+
+    def governed(n: Column) -> Column:
+        before = F.filter("verbs", lambda v: (v["clause"] == n["clause"]) & (v["unit"] < n["unit"]))
+        return n.withField("gov", F.try_element_at(before, F.lit(-1))["unit"])
+
+    def antecedent(r: Column) -> Column:
+        before = F.filter("nouns", lambda n: n["unit"] < r["unit"])
+        return F.struct(r["clause"].alias("clause"), F.try_element_at(before, F.lit(-1))["items"].alias("items"))
+
+    def items_of(wanted: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.transform(F.filter("nouns", wanted), lambda n: n["items"]))
+
+    def sides(v: Column) -> Column:
+        return F.struct(
+            v.alias("verb"), items_of(lambda n: n["gov"].isNull() & (n["clause"] == v["clause"])).alias("subjects"),
+            items_of(lambda n: n["gov"] == v["unit"]).alias("objects"))
+
+    def with_antecedent(s: Column) -> Column:
+        # Most sentences have no relative clause, so the lists before openers are looked up only where there are any.
+        found = F.when(F.size("relatives") > 0, F.get(F.filter(
+            "relatives", lambda r: (r["clause"] == s["verb"]["clause"]) & r["items"].isNotNull()), F.lit(0))["items"])
+        return s.withField("subjects", F.when(F.size(s["subjects"]) > 0, s["subjects"]).otherwise(F.coalesce(found, none)))
 
-    def items_of(wanted) -> Column:
-        return F.when(kind == VERB, F.flatten(F.transform(F.filter("_nouns", wanted), lambda n: n["items"])))
+    def bound(s: Column) -> Column:
+        return s["verb"].withField("relations", _bind(s["verb"]["predicate"], s["subjects"], s["objects"]))
 
-    sides = clauses.select("*", items_of(lambda n: n["gov"].isNull()).alias("_subjects"),
-                           items_of(lambda n: n["gov"] == F.col("unit")).alias("_objects"))
-    subjects = F.when(F.size("_subjects") > 0, F.col("_subjects")) \
-        .otherwise(F.coalesce(F.col("_antecedent"), F.array().cast("array<string>")))
-    relations = F.when(kind == VERB, _bind(F.col("predicate"), subjects, F.col("_objects")))
-    return sides.select(*SENTENCE_KEY, "clause", "unit", "kind", "predicate", relations.alias("relations"))
+    ready = elements(structured).select(*SENTENCE_KEY, "verbs", F.transform("nouns", governed).alias("nouns"),
+                                        F.transform("relatives", antecedent).alias("relatives"))
+    return ready.select(*SENTENCE_KEY, F.transform(F.transform(F.transform(
+        "verbs", sides), with_antecedent), bound).alias("verbs"))
 
 
 def extract_from_text(sentence_trees: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -474,13 +501,9 @@ def extract_from_text(sentence_trees: DataFrame, lexicon: DataFrame) -> DataFram
     """
     structured = structure(units(tag_tokens(tokenize(prepare_sentences(sentence_trees)), lexicon)))
     bound = bind_arguments(structured)
-    merged = bound.groupBy(*SENTENCE_KEY).agg(
-        F.array_sort(F.collect_list(F.when(F.col("kind") == VERB, F.struct("unit", "relations"))))
-        .alias("vs"),
-        F.max((F.col("kind") == VERB).cast("int")).alias("has_verb"))
-    relations = F.flatten(F.transform("vs", lambda v: v["relations"]))
-    status = F.when(F.col("has_verb") == 1, F.lit("ok")).otherwise(F.lit("no_match"))
-    return (merged.select(*SENTENCE_KEY, status.alias("status"),
-                          F.posexplode_outer(relations).alias("relation_num", "rel"))
+    relations = F.flatten(F.transform("verbs", lambda v: v["relations"]))
+    status = F.when(F.size("verbs") > 0, F.lit("ok")).otherwise(F.lit("no_match"))
+    return (bound.select(*SENTENCE_KEY, status.alias("status"),
+                         F.posexplode_outer(relations).alias("relation_num", "rel"))
             .select(*SENTENCE_KEY, F.col("relation_num").cast("int").alias("relation_num"),
                     F.col("rel.predicate").alias("predicate"), F.col("rel.args").alias("args"), "status"))

@@ -62,9 +62,9 @@ def attach_modifiers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bind_arguments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relations of every verb group: its clause's subjects crossed with its objects."""
-    bound = T.bind_arguments(_structured(spark, base_dir)).where(F.col("kind") == T.VERB)
-    return (bound.select(*SENTENCE_KEY, "clause", F.col("unit").alias("chunk"),
-                         F.posexplode("relations").alias("relation_num", "rel"))
+    verbs = T.bind_arguments(_structured(spark, base_dir)).select(*SENTENCE_KEY, F.explode_outer("verbs").alias("verb"))
+    return (verbs.select(*SENTENCE_KEY, "verb.clause", F.col("verb.unit").alias("chunk"),
+                         F.posexplode("verb.relations").alias("relation_num", "rel"))
             .select(*SENTENCE_KEY, "clause", "chunk", F.col("relation_num").cast("int").alias("relation_num"),
                     F.col("rel.predicate").alias("predicate"), F.col("rel.args").alias("args")))
 

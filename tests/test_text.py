@@ -168,7 +168,7 @@ def test_single_shuffle(spark, root):
 
 
 def test_clauses_are_sorted_once(spark):
-    """Binding sorts a sentence's elements by place and then by clause, and gathers each noun chain once."""
+    """Binding gathers each sentence once and sorts no rows of its own."""
     sentences = spark.createDataFrame([(1, 0, "X binds Y.", None)], "abstract_id long, sentence_num int, sentence string, parse_tree string")
     lexicon = spark.createDataFrame([("binds", "VBZ", "bind")], "word string, tag string, lemma string")
     structured = T.structure(T.units(T.tag_tokens(T.tokenize(T.prepare_sentences(sentences)), lexicon)))
@@ -179,4 +179,19 @@ def test_clauses_are_sorted_once(spark):
     aggregates, _ = steps(structured, "Aggregate [")
     gathered, sorts = steps(T.elements(structured), "Aggregate [")
     assert gathered == aggregates + 1
-    assert steps(T.bind_arguments(structured), "Aggregate [") == (gathered, sorts + 2)
+    assert steps(T.bind_arguments(structured), "Aggregate [") == (gathered, sorts)
+
+
+def test_units_and_bindings_need_no_windows(spark):
+    """Grouping tokens into units and binding verbs work on whole sentences, without window passes over their rows."""
+    sentences = spark.createDataFrame([(1, 0, "X binds Y.", None)], "abstract_id long, sentence_num int, sentence string, parse_tree string")
+    lexicon = spark.createDataFrame([("binds", "VBZ", "bind")], "word string, tag string, lemma string")
+
+    def windows(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+
+    tagged = T.tag_tokens(T.tokenize(T.prepare_sentences(sentences)), lexicon)
+    units = T.units(tagged)
+    structured = T.structure(units)
+    assert windows(units) == windows(tagged) > 0
+    assert windows(T.bind_arguments(structured)) == windows(structured)
